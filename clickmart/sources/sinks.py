@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = "version="
 
 
-def replace_table(df: DataFrame, name: str, location: str | None = None) -> None:
+def replace_table(df: DataFrame, name: str, location: str | None = None,
+                  partition_by: list[str] | None = None) -> None:
     """Drop warehouse table ``name`` if present and write ``df`` in its place."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(name)
