@@ -87,13 +87,21 @@ def minute_trend(clicks: DataFrame, as_of, minutes: int = 60) -> DataFrame:
     ``minutes_json`` lists only minutes with clicks, oldest first, as
     ``[{"HH:mm":count},...]``.
     """
+    per_minute = (clicks.groupBy("ad_id", F.date_trunc("minute", "event_time").alias("minute"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    return minute_counts_json(per_minute, as_of, minutes)
+
+
+def minute_counts_json(per_minute: DataFrame, as_of, minutes: int = 60) -> DataFrame:
+    """Per ad, ``[{"HH:mm":n},...]`` over the ``minutes`` ending with ``as_of``'s minute.
+
+    ``per_minute`` holds counts per (ad_id, minute start).
+    """
     end = F.date_trunc("minute", F.lit(as_of).cast("timestamp")) + F.expr("INTERVAL 1 MINUTE")
     start = end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
-    window = clicks.where((F.col("event_time") >= start) & (F.col("event_time") < end))
-    per_minute = (window.groupBy("ad_id", F.date_trunc("minute", "event_time").alias("minute"))
-                  .agg(F.count(F.lit(1)).alias("n")))
+    window = per_minute.where((F.col("minute") >= start) & (F.col("minute") < end))
     pairs = F.sort_array(F.collect_list(F.struct("minute", F.date_format("minute", "HH:mm").alias("k"), "n")))
-    return per_minute.groupBy("ad_id").agg(pairs_json(pairs).alias("minutes_json"))
+    return window.groupBy("ad_id").agg(pairs_json(pairs).alias("minutes_json"))
 
 
 def late_click_audit(clicks: DataFrame, delay_seconds: float = 600) -> DataFrame:

@@ -71,10 +71,18 @@ def with_day(clicks: DataFrame) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream of Parquet files landing under ``path``."""
+    """The feed as a stream of Parquet files landing under folder ``path``.
+
+    A single file is streamed through its folder, filtered to its name.
+    """
     reader = spark.readStream.schema(AD_CLICK_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
 
 

@@ -10,6 +10,7 @@ the newest version whose commit marker exists.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = "version="
 
@@ -81,21 +82,38 @@ def read_keyed(spark: SparkSession, path: str, schema, before: int | None = None
     return spark.read.schema(schema).parquet(f"{path}/{_VERSION}{versions[-1]:012d}")
 
 
-def upsert_by_key(updates: DataFrame, path: str, keys: list[str], version: int) -> DataFrame:
+def upsert_by_key(updates: DataFrame, path: str, keys: list[str], version: int, where=None) -> DataFrame:
     """Publish the newest value per key, leaving other keys as they were.
 
     The new version is the previous one minus the updated keys, plus the
-    updates.  Writing the same updates under the same version again yields the
-    same table, so a replayed micro-batch changes nothing.
+    updates, optionally pruned to rows meeting ``where``.  Writing the same
+    updates under the same version again yields the same table, so a replayed
+    micro-batch changes nothing.
     """
     spark = updates.sparkSession
     current = read_keyed(spark, path, updates.schema, before=version)
     merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    if where is not None:
+        merged = merged.where(where)
     out = f"{path}/{_VERSION}{version:012d}"
     merged.write.mode("overwrite").parquet(out)
     return spark.read.schema(updates.schema).parquet(out)
 
 
+def add_counts(deltas: DataFrame, path: str, keys: list[str], version: int, count: str = "click_count") -> DataFrame:
+    """Add per-key count increments to a keyed count table; returns the changed rows.
+
+    The base is the newest version older than ``version``, so replaying a
+    batch adds its increments once.
+    """
+    spark = deltas.sparkSession
+    current = read_keyed(spark, path, deltas.schema, before=version)
+    changed = (deltas.alias("d").join(current.alias("c"), keys, "left")
+               .select(*keys, (F.col(f"d.{count}") + F.coalesce(F.col(f"c.{count}"), F.lit(0))).alias(count)))
+    upsert_by_key(changed, path, keys, version)
+    return read_keyed(spark, path, deltas.schema).join(deltas.select(*keys), keys, "left_semi")
+
+
 def add_members(new: DataFrame, path: str, key: str, version: int) -> DataFrame:
     """Add ids to a durable set; members already present are never removed or repeated."""
     spark = new.sparkSession
