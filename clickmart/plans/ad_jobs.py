@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import ads
+from clickmart.operators.abuse_model import score_abusers
 from clickmart.session import work_folder
 from clickmart.sources.feed import parse_ad_clicks as parse
 from clickmart.sources.feed import with_day
@@ -117,3 +118,8 @@ def ad_clicks_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Typed clicks with their UTC day."""
     return with_day(_clicks(spark, root)).select("offset_id", "event_time", "day", "area", "city_name",
                                                  "user_id", "ad_id")
+
+
+def abusive_click_model(spark: SparkSession, root: str, test_percent: int = 20) -> DataFrame:
+    """Every clicking user scored as a likely abuser, labelled by the blacklist."""
+    return score_abusers(_clicks(spark, root), read_table(spark, root, "ad_blacklist"), test_percent)

@@ -99,3 +99,24 @@ def approx_distinct_sessions_per_page(spark: SparkSession, root: str) -> DataFra
 def approx_session_length_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of session length."""
     return audits.approx_session_length_percentiles(load_actions(spark, root, "session_id"))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+def _id_array(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN NULL ELSE list_filter(list_transform(string_split({col}, ','), "
+            f"lambda t: TRY_CAST(trim(t) AS BIGINT)), lambda v: v IS NOT NULL) END AS {col}")
+
+
+INGEST_USER_ACTIONS_SQL = f"""
+SELECT action_id, CAST(date AS DATE) AS date, user_id, session_id, page_id,
+       CAST(action_time AS TIMESTAMP) AS action_time, search_keyword,
+       coalesce(click_category_id, -1) AS click_category_id, coalesce(click_product_id, -1) AS click_product_id,
+       {_id_array("order_category_ids")}, {_id_array("order_product_ids")},
+       {_id_array("pay_category_ids")}, {_id_array("pay_product_ids")}, city_id
+FROM (SELECT DISTINCT * FROM user_visit_action)
+WHERE TRY_CAST(date AS DATE) IS NOT NULL AND TRY_CAST(action_time AS TIMESTAMP) IS NOT NULL"""
+
+REPLACE_DIMENSION_TABLES_SQL = """
+SELECT 'user_info' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM user_info
+UNION ALL SELECT 'product_info', CAST(count(*) AS BIGINT) FROM product_info
+UNION ALL SELECT 'city_info', CAST(count(*) AS BIGINT) FROM city_info"""
