@@ -140,10 +140,14 @@ def area_ad_share(clicks: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("clicks") / F.sum("clicks").over(Window.partitionBy("area")))
 
 
-def approx_distinct_users_per_ad_day(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per (day, ad) from a HyperLogLog++ sketch."""
+def approx_distinct_users_per_ad_day(clicks: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per (day, ad) from a mergeable HLL sketch.
+
+    With ``2**lg_k`` buckets the relative standard error is about
+    ``1.04 / sqrt(2**lg_k)`` (0.8% at 14), and small groups are counted exactly.
+    """
     return (with_day(clicks).groupBy("day", "ad_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("users_est")))
 
 
 def ad_totals(clicks: DataFrame) -> DataFrame:

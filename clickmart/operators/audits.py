@@ -58,11 +58,11 @@ def top_search_keywords(actions: DataFrame, n: int = 10) -> DataFrame:
     return top.coalesce(1).withColumn("rank", F.row_number().over(w))
 
 
-def approx_distinct_sessions_per_page(actions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sessions and users per page (HyperLogLog++)."""
+def approx_distinct_sessions_per_page(actions: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct sessions and users per page from mergeable HLL sketches."""
     return actions.groupBy("page_id").agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_est"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)).cast("double").alias("sessions_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("users_est"))
 
 
 QUANTILES = (0.5, 0.9, 0.99)
