@@ -267,6 +267,9 @@ SELECT day, user_id, ad_id, CAST(count(*) AS BIGINT) AS click_count FROM c GROUP
 DAILY_AREA_CITY_AD_COUNTS_SQL = CLICKS_CTE + """
 SELECT day, area, city_name, ad_id, CAST(count(*) AS BIGINT) AS click_count FROM c GROUP BY 1, 2, 3, 4"""
 
+AD_CLICK_REJECTS_SQL = CLICKS_CTE + """
+SELECT offset_id, value FROM ad_click_log WHERE offset_id NOT IN (SELECT offset_id FROM c)"""
+
 AD_CLICK_INGEST_SQL = CLICKS_CTE + """
 SELECT offset_id, event_time, day, area, city_name, user_id, ad_id FROM c"""
 
