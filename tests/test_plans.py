@@ -24,9 +24,9 @@ def test_date_bounds_reach_the_scan(spark, root):
 
 def test_category_report_reads_only_its_columns(spark, root):
     text = plan(actions_jobs.category_top10(spark, root))
-    scan = [line for line in text.splitlines() if "user_visit_action" in line and "ReadSchema" in line][0]
-    read = scan.split("ReadSchema: struct<")[1].split(">")[0]
-    columns = {c.split(":")[0] for c in read.split(",")}
+    scan = [line for line in text.splitlines() if "user_visit_action" in line and "FileScan" in line][0]
+    read = scan.split("FileScan parquet [")[1].split("]")[0]
+    columns = {c.split("#")[0] for c in read.split(",")}
     assert columns <= {"action_id", "user_id", "date", "click_category_id", "order_category_ids",
                        "pay_category_ids"}
     assert {"action_id", "click_category_id", "order_category_ids", "pay_category_ids"} <= columns
