@@ -17,13 +17,13 @@ from clickmart.sources.sinks import append_report
 from clickmart.sources.tables import USER_VISIT_ACTION, load_actions, read_table
 
 _ALL = USER_VISIT_ACTION.fieldNames()
-_CATEGORY_COLS = ("user_id", "date", "click_category_id", "order_category_ids", "pay_category_ids")
+_KIND_COLS = ("click_category_id", "order_category_ids", "pay_category_ids")
 
 
 def filter_action_dates(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
     """Actions whose log day lies in an inclusive date range; both bounds optional."""
     raw = sel.filter_dates(read_table(spark, root, "user_visit_action"), start_date, end_date)
-    return raw.dropDuplicates(["action_id"]).select(*_ALL)
+    return raw.distinct().select(*_ALL)
 
 
 def filter_action_ages(spark: SparkSession, root: str, min_age=30, max_age=None) -> DataFrame:
@@ -41,22 +41,22 @@ def actions_with_user_age(spark: SparkSession, root: str) -> DataFrame:
 def city_actions(spark: SparkSession, root: str, city_id: int = 14) -> DataFrame:
     """All actions in one city (default 14), each once."""
     raw = sel.city_actions(read_table(spark, root, "user_visit_action"), city_id)
-    return raw.dropDuplicates(["action_id"]).select(*_ALL)
+    return raw.distinct().select(*_ALL)
 
 
 def category_events(spark: SparkSession, root: str) -> DataFrame:
     """One row per category mention, labelled click, order or pay."""
-    return cat.category_events(load_actions(spark, root, *_CATEGORY_COLS))
+    return cat.category_events(load_actions(spark, root, *_KIND_COLS))
 
 
 def category_action_counts(spark: SparkSession, root: str) -> DataFrame:
     """Mentions per category and kind."""
-    return cat.category_action_counts(load_actions(spark, root, *_CATEGORY_COLS))
+    return cat.category_action_counts(load_actions(spark, root, *_KIND_COLS))
 
 
 def category_totals(spark: SparkSession, root: str) -> DataFrame:
     """Zero-filled click, order and pay counts for every mentioned category."""
-    return cat.category_totals(load_actions(spark, root, *_CATEGORY_COLS))
+    return cat.category_totals(load_actions(spark, root, *_KIND_COLS))
 
 
 def least_clicked_categories(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -71,12 +71,12 @@ def category_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_category_top10(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The leading categories of each log day."""
-    return cat.daily_category_top10(load_actions(spark, root, *_CATEGORY_COLS), n)
+    return cat.daily_category_top10(load_actions(spark, root, "date", *_KIND_COLS), n)
 
 
 def category_totals_by_profession(spark: SparkSession, root: str) -> DataFrame:
     """Category counts broken down by the acting user's occupation."""
-    return cat.category_totals_by_profession(load_actions(spark, root, *_CATEGORY_COLS),
+    return cat.category_totals_by_profession(load_actions(spark, root, "user_id", *_KIND_COLS),
                                              read_table(spark, root, "user_info"))
 
 
@@ -94,9 +94,11 @@ def _conditioned_category_counts(spark, root, start_date, end_date, min_age, max
     condition is a semi-join against per-user partial counts rather than
     against every action.
     """
-    actions = sel.filter_dates(load_actions(spark, root, *_CATEGORY_COLS, "city_id"), start_date, end_date)
-    if city_ids:
-        actions = actions.where(F.col("city_id").isin([int(c) for c in city_ids]))
+    def raw_filter(raw):
+        raw = sel.filter_dates(raw, start_date, end_date)
+        return raw.where(F.col("city_id").isin([int(c) for c in city_ids])) if city_ids else raw
+
+    actions = load_actions(spark, root, "user_id", *_KIND_COLS, where=raw_filter)
     per_user = cat.user_category_counts(actions)
     eligible = sel.user_conditions(read_table(spark, root, "user_info"), min_age, max_age, professionals, gender)
     if eligible is not None:

@@ -81,7 +81,7 @@ def batch_area_top2_ads_stream(spark: SparkSession, root: str, max_files_per_tri
     base = work_folder(spark, "batch_area_top2_ads")
     finish(st.batch_top2_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", 2, AVAILABLE_NOW,
                                 max_files_per_trigger))
-    return spark.read.parquet(f"{base}/table").select("batch_id", "area", "ads_json")
+    return sinks.read_keyed(spark, f"{base}/table", "batch_id bigint, area string, ads_json string")
 
 
 def last_hour_ad_trend_stream(spark: SparkSession, root: str) -> DataFrame:

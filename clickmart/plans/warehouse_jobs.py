@@ -47,8 +47,8 @@ def ingest_user_actions(spark: SparkSession, root: str, table: str = "user_visit
     base = location or work_folder(spark, "warehouse")
     typed, rejects = typed_actions(load_actions(spark, root))
     clustered = typed.repartition(F.col("date"), F.pmod(F.xxhash64("action_id"), F.lit(files_per_day)))
-    replace_table(clustered, table, f"{base}/{table}", partition_by=["date"])
-    rejects.write.mode("overwrite").parquet(rejects_path or f"{base}/{table}_rejects")
+    replace_table(clustered, table, base, partition_by=["date"])
+    rejects.write.mode("append").parquet(rejects_path or f"{base}/{table}_rejects")
     return spark.table(table).select("action_id", "date", "user_id", "session_id", "page_id", "action_time",
                                      "search_keyword", "click_category_id", "click_product_id", *ID_LISTS,
                                      "city_id")
@@ -63,7 +63,7 @@ def replace_dimension_tables(spark: SparkSession, root: str, location: str | Non
     base = location or work_folder(spark, "warehouse")
     counts = []
     for name in ("user_info", "product_info", "city_info"):
-        replace_table(read_table(spark, root, name), name, f"{base}/{name}")
+        replace_table(read_table(spark, root, name), name, base)
         counts.append((name, spark.table(name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -1,31 +1,37 @@
 """Where results go: warehouse tables, report tables and keyed tables.
 
 Keyed tables stand in for a key-value store.  Each write produces a new
-version folder named by a caller-supplied, increasing version number (a
-stream's batch id), so a version is never overwritten while it is read, a
-replayed batch rewrites its own version with the same rows, and readers pick
-the newest version whose commit marker exists.
+folder named by a caller-supplied, increasing version number (a stream's batch
+id) plus a unique attempt suffix.  Nothing is overwritten or deleted: a
+replayed batch writes another attempt of its version with the same rows, and
+readers pick the newest version whose commit marker exists.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = "version="
 
 
-def replace_table(df: DataFrame, name: str, location: str | None = None,
-                  partition_by: list[str] | None = None) -> None:
-    """Drop warehouse table ``name`` if present and write ``df`` in its place."""
+def replace_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> str:
+    """Drop warehouse table ``name`` if present and write ``df`` in its place.
+
+    The table is external: its files go to a new folder under ``location``,
+    and dropping the earlier definition leaves earlier files untouched.
+    Returns the new folder.
+    """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite").format("parquet")
+    folder = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists").format("parquet").option("path", folder)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if location:
-        writer = writer.option("path", location)
     writer.saveAsTable(name)
+    return folder
 
 
 def append_report(df: DataFrame, path: str | None = None, *, jdbc_url: str | None = None,
@@ -43,12 +49,14 @@ def append_report(df: DataFrame, path: str | None = None, *, jdbc_url: str | Non
 
 
 def reload_report(df: DataFrame, path: str | None = None, *, jdbc_url: str | None = None,
-                  table: str | None = None, properties: dict | None = None, keep_definition: bool = True) -> None:
+                  table: str | None = None, properties: dict | None = None, keep_definition: bool = True,
+                  version: int = 0) -> None:
     """Replace a report table's rows.
 
     With ``keep_definition`` a JDBC table is truncated rather than dropped, so
     its declared columns and grants survive; otherwise it is dropped and
-    recreated.  A file table is overwritten.
+    recreated.  A file table gets a new committed version (read it with
+    :func:`read_keyed`); earlier versions stay on disk.
     """
     one = df.coalesce(1)
     if jdbc_url:
@@ -57,10 +65,12 @@ def reload_report(df: DataFrame, path: str | None = None, *, jdbc_url: str | Non
             props["truncate"] = "true"
         one.write.jdbc(jdbc_url, table, mode="overwrite", properties=props)
     else:
-        one.write.mode("overwrite").parquet(path)
+        newest = max((v for v, _ in _version_dirs(df.sparkSession, path)), default=-1)
+        _write_version(one, path, max(version, newest + 1))
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _version_dirs(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Committed version folders under ``path`` as (version, folder), oldest first."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -70,16 +80,27 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if name.startswith(_VERSION) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len(_VERSION):]))
+            found.append((int(name[len(_VERSION):].split(".")[0]), status.getPath().toString()))
     return sorted(found)
 
 
+def has_versions(spark: SparkSession, path: str) -> bool:
+    """True when a keyed table has at least one committed version."""
+    return bool(_version_dirs(spark, path))
+
+
+def _write_version(df: DataFrame, path: str, version: int) -> str:
+    out = f"{path}/{_VERSION}{version:012d}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(out)
+    return out
+
+
 def read_keyed(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
     """The newest committed version of a keyed table (older than ``before``)."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
+    versions = [d for d in _version_dirs(spark, path) if before is None or d[0] < before]
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/{_VERSION}{versions[-1]:012d}")
+    return spark.read.schema(schema).parquet(versions[-1][1])
 
 
 def upsert_by_key(updates: DataFrame, path: str, keys: list[str], version: int, where=None) -> DataFrame:
@@ -95,9 +116,7 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], version: int,
     merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     if where is not None:
         merged = merged.where(where)
-    out = f"{path}/{_VERSION}{version:012d}"
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.schema(updates.schema).parquet(out)
+    return spark.read.schema(updates.schema).parquet(_write_version(merged, path, version))
 
 
 def add_counts(deltas: DataFrame, path: str, keys: list[str], version: int, count: str = "click_count") -> DataFrame:
@@ -119,13 +138,9 @@ def add_members(new: DataFrame, path: str, key: str, version: int) -> DataFrame:
     spark = new.sparkSession
     current = read_keyed(spark, path, new.select(key).schema, before=version)
     merged = current.unionByName(new.select(key)).distinct()
-    out = f"{path}/{_VERSION}{version:012d}"
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.schema(new.select(key).schema).parquet(out)
+    return spark.read.schema(new.select(key).schema).parquet(_write_version(merged, path, version))
 
 
 def replace_keyed(rows: DataFrame, path: str, version: int) -> DataFrame:
     """Publish ``rows`` as the whole new content of a keyed table."""
-    out = f"{path}/{_VERSION}{version:012d}"
-    rows.write.mode("overwrite").parquet(out)
-    return rows.sparkSession.read.schema(rows.schema).parquet(out)
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write_version(rows, path, version))

@@ -81,16 +81,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_actions(actions: DataFrame, *columns: str) -> DataFrame:
     """Project ``columns`` of the action log and keep one row per action_id.
 
-    Re-delivered rows repeat an action_id and are exact copies, so any one of
-    them stands for the action.  Projecting first keeps the shuffle narrow; the
-    partial aggregate collapses copies on the map side, so even an action
-    delivered millions of times reaches its reducer once per map task.
+    Re-delivered rows repeat an action_id and are exact copies, so a plain
+    distinct over the projected columns keeps one row per action.  It runs as
+    a hash aggregate whose map-side partial collapses copies, so even an
+    action delivered millions of times reaches its reducer once per map task.
+    Projecting first keeps the shuffle narrow.  Filters on the raw rows
+    (dates, cities) belong before this step, where they reach the scan.
     """
     cols = ["action_id", *[c for c in columns if c != "action_id"]]
-    return actions.select(*cols).dropDuplicates(["action_id"])
+    return actions.select(*cols).distinct()
 
 
-def load_actions(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    """The action log with repeated deliveries removed, ``columns`` only."""
+def load_actions(spark: SparkSession, root: str, *columns: str, where=None) -> DataFrame:
+    """The action log with repeated deliveries removed, ``columns`` only.
+
+    ``where``, a function of the raw table, filters rows before the dedup.
+    """
     raw = read_table(spark, root, "user_visit_action")
+    if where is not None:
+        raw = where(raw)
     return distinct_actions(raw, *(columns or USER_VISIT_ACTION.fieldNames()))

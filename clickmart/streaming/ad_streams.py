@@ -110,7 +110,7 @@ def batch_top2_stream(spark: SparkSession, feed: str, table: str, checkpoint: st
 
     Clicks are counted per (day, area, ad) within the batch; an ad clicked on
     two days of one batch can appear twice.  Rows are stamped with the batch
-    id and written under it, so a replay rewrites the same rows.
+    id and keyed by (batch id, area), so a replay republishes the same rows.
     """
     clicks = with_day(_clicks(spark, feed, max_files_per_trigger))
 
@@ -122,7 +122,7 @@ def batch_top2_stream(spark: SparkSession, feed: str, table: str, checkpoint: st
                                                      F.col("click_count").alias("n"))))
         rows = (top.groupBy("area").agg(pairs_json(pairs).alias("ads_json"))
                 .select(F.lit(batch_id).cast("long").alias("batch_id"), "area", "ads_json"))
-        rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        sinks.upsert_by_key(rows, table, ["batch_id", "area"], batch_id + 1)
 
     return start_foreach_batch(clicks, handler, checkpoint, trigger)
 

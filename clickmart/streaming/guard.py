@@ -30,7 +30,7 @@ GEO_KEYS = ["day", "area", "city_name", "ad_id"]
 def seed_blacklist(existing: DataFrame, table: str) -> None:
     """Start the durable blacklist from ``existing`` (version 0) if it has no version yet."""
     spark = existing.sparkSession
-    if not sinks._versions(spark, table):
+    if not sinks.has_versions(spark, table):
         sinks.add_members(ads.blacklisted_users(existing), table, "user_id", 0)
 
 

@@ -22,6 +22,12 @@ def test_date_bounds_reach_the_scan(spark, root):
         in text
 
 
+def test_report_date_bounds_reach_the_scan_below_the_dedup(spark, root):
+    text = plan(actions_jobs.category_top10(spark, root, start_date="2026-03-05"))
+    scan = [line for line in text.splitlines() if "user_visit_action" in line and "FileScan" in line][0]
+    assert "GreaterThanOrEqual(date,2026-03-05)" in scan
+
+
 def test_category_report_reads_only_its_columns(spark, root):
     text = plan(actions_jobs.category_top10(spark, root))
     scan = [line for line in text.splitlines() if "user_visit_action" in line and "FileScan" in line][0]
