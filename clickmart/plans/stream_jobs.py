@@ -97,7 +97,7 @@ def ad_click_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     base = work_folder(spark, "ad_click_dedup")
     finish(st.dedup_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", AVAILABLE_NOW))
     firsts = sinks.read_keyed(spark, f"{base}/table",
-                              "f0 string, f1 string, f2 string, f3 string, f4 string, offset_id bigint")
+                              "day date, f0 string, f1 string, f2 string, f3 string, f4 string, offset_id bigint")
     return st.typed_dedup(firsts)
 
 
@@ -138,11 +138,14 @@ def ad_count_upsert(earlier: DataFrame, later: DataFrame, table: str) -> DataFra
 
     The table gets the earlier slice's counts (version 1); the updates are the
     counts over both slices of the keys the later slice touches (version 2).
-    Untouched keys keep their count; touched keys take the newest.
+    Untouched keys keep their count; touched keys take the newest.  The table
+    is partitioned by day, so the merge rewrites only the days it touches.
     """
     keys = ["day", "area", "city_name", "ad_id"]
-    sinks.upsert_by_key(ads.daily_area_city_ad_counts(earlier), table, keys, 1)
+    first = ads.daily_area_city_ad_counts(earlier)
+    sinks.upsert_by_key(first, table, keys, 1, partition_by="day")
     running = ads.daily_area_city_ad_counts(earlier.unionByName(later))
     touched = ads.daily_area_city_ad_counts(later).select(*keys)
     updates = running.join(touched, keys, "left_semi")
-    return sinks.upsert_by_key(updates, table, keys, 2).select(*keys, F.col("click_count"))
+    sinks.upsert_by_key(updates, table, keys, 2, partition_by="day")
+    return sinks.read_keyed(earlier.sparkSession, table, first.schema)

@@ -5,6 +5,11 @@ folder named by a caller-supplied, increasing version number (a stream's batch
 id) plus a unique attempt suffix.  Nothing is overwritten or deleted: a
 replayed batch writes another attempt of its version with the same rows, and
 readers pick the newest version whose commit marker exists.
+
+A keyed table may be partitioned by a day (or other date or integer) column.
+A version then holds only the partitions its batch touched, so a batch costs
+the size of the days it touched rather than of the whole table, and a reader
+takes each partition from the newest version that holds it.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = "version="
+_PART = "_part"
 
 
 def replace_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> str:
@@ -95,42 +101,103 @@ def _write_version(df: DataFrame, path: str, version: int) -> str:
     return out
 
 
-def read_keyed(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
-    """The newest committed version of a keyed table (older than ``before``)."""
+def _children(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, str]]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith(prefix):
+            out.append((name[len(prefix):], status.getPath().toString()))
+    return out
+
+
+def _partition_dirs(spark: SparkSession, path: str, before: int | None = None) -> dict[str, str] | None:
+    """Newest committed folder of each partition, or None for an unpartitioned table."""
     versions = [d for d in _version_dirs(spark, path) if before is None or d[0] < before]
     if not versions:
+        return None
+    newest: dict[str, str] = {}
+    partitioned = None
+    for _, folder in versions:
+        parts = _children(spark, folder, _PART + "=")
+        if partitioned is None:
+            partitioned = bool(parts) or not _children(spark, folder, "part-")
+        newest.update(dict(parts))
+    return newest if partitioned else None
+
+
+def read_keyed(spark: SparkSession, path: str, schema, before: int | None = None,
+               partitions: list | None = None) -> DataFrame:
+    """The newest committed content of a keyed table (versions older than ``before``).
+
+    For a partitioned table, ``partitions`` limits the read to those values.
+    """
+    parts = _partition_dirs(spark, path, before)
+    if parts is None:
+        versions = [d for d in _version_dirs(spark, path) if before is None or d[0] < before]
+        if not versions:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(versions[-1][1])
+    wanted = parts if partitions is None else {k: v for k, v in parts.items() if k in {str(p) for p in partitions}}
+    if not wanted:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[-1][1])
+    return spark.read.schema(schema).parquet(*wanted.values())
 
 
-def upsert_by_key(updates: DataFrame, path: str, keys: list[str], version: int, where=None) -> DataFrame:
+def upsert_by_key(updates: DataFrame, path: str, keys: list[str], version: int, where=None,
+                  partition_by: str | None = None, files_per_partition: int = 2) -> DataFrame:
     """Publish the newest value per key, leaving other keys as they were.
 
     The new version is the previous one minus the updated keys, plus the
     updates, optionally pruned to rows meeting ``where``.  Writing the same
     updates under the same version again yields the same table, so a replayed
     micro-batch changes nothing.
+
+    With ``partition_by`` (one of ``keys``), only the partitions the updates
+    touch are merged and written, and the return value holds those
+    partitions; otherwise the whole table is rewritten and returned.
     """
     spark = updates.sparkSession
-    current = read_keyed(spark, path, updates.schema, before=version)
+    if partition_by is None:
+        current = read_keyed(spark, path, updates.schema, before=version)
+        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        if where is not None:
+            merged = merged.where(where)
+        return spark.read.schema(updates.schema).parquet(_write_version(merged, path, version))
+    # The touched partition values are a handful of days: a small list.
+    touched = [r[0] for r in updates.select(F.col(partition_by).cast("string")).distinct().collect()]
+    current = read_keyed(spark, path, updates.schema, before=version, partitions=touched)
     merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     if where is not None:
         merged = merged.where(where)
-    return spark.read.schema(updates.schema).parquet(_write_version(merged, path, version))
+    out = f"{path}/{_VERSION}{version:012d}.{uuid.uuid4().hex[:12]}"
+    # Cluster rows by partition (and a hash bucket of the key) so each task
+    # writes a few files instead of one small file per partition it holds.
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(files_per_partition))
+    (merged.withColumn(_PART, F.col(partition_by).cast("string"))
+     .repartition(F.col(_PART), bucket)
+     .write.mode("errorifexists").partitionBy(_PART).parquet(out))
+    return spark.read.schema(updates.schema).parquet(out).select(*updates.columns)
 
 
-def add_counts(deltas: DataFrame, path: str, keys: list[str], version: int, count: str = "click_count") -> DataFrame:
+def add_counts(deltas: DataFrame, path: str, keys: list[str], version: int, count: str = "click_count",
+               partition_by: str | None = None) -> DataFrame:
     """Add per-key count increments to a keyed count table; returns the changed rows.
 
     The base is the newest version older than ``version``, so replaying a
     batch adds its increments once.
     """
     spark = deltas.sparkSession
-    current = read_keyed(spark, path, deltas.schema, before=version)
+    touched = None
+    if partition_by is not None:
+        touched = [r[0] for r in deltas.select(F.col(partition_by).cast("string")).distinct().collect()]
+    current = read_keyed(spark, path, deltas.schema, before=version, partitions=touched)
     changed = (deltas.alias("d").join(current.alias("c"), keys, "left")
                .select(*keys, (F.col(f"d.{count}") + F.coalesce(F.col(f"c.{count}"), F.lit(0))).alias(count)))
-    upsert_by_key(changed, path, keys, version)
-    return read_keyed(spark, path, deltas.schema).join(deltas.select(*keys), keys, "left_semi")
+    written = upsert_by_key(changed, path, keys, version, partition_by=partition_by)
+    return written.join(deltas.select(*keys), keys, "left_semi")
 
 
 def add_members(new: DataFrame, path: str, key: str, version: int) -> DataFrame:

@@ -41,8 +41,13 @@ def ingest_clicks(spark: SparkSession, feed: str, out: str, checkpoint: str, tri
 
 
 def _publish_counts(counts: DataFrame, table: str, keys: list[str], checkpoint: str, trigger) -> StreamingQuery:
+    """Upsert each batch's changed rows; day-keyed tables rewrite only touched days."""
+    partition_by = "day" if "day" in keys else None
+
     def handler(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_by_key(batch, table, keys, batch_id + 1)
+        batch.persist()
+        sinks.upsert_by_key(batch, table, keys, batch_id + 1, partition_by=partition_by)
+        batch.unpersist()
 
     return start_foreach_batch(counts, handler, checkpoint, trigger, output_mode="update")
 
@@ -96,10 +101,12 @@ def daily_top3_stream(spark: SparkSession, feed: str, table: str, counts_table:
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        merged = sinks.upsert_by_key(batch, counts_table, ["day", "area", "ad_id"], version)
+        batch.persist()
+        merged = sinks.upsert_by_key(batch, counts_table, ["day", "area", "ad_id"], version, partition_by="day")
         touched = batch.select("day", "area").distinct()
         ranked = ads.top_ads_json(merged.join(touched, ["day", "area"], "left_semi"), ["day", "area"], n)
-        sinks.upsert_by_key(ranked, table, ["day", "area"], version)
+        sinks.upsert_by_key(ranked, table, ["day", "area"], version, partition_by="day")
+        batch.unpersist()
 
     return start_foreach_batch(counts, handler, checkpoint, trigger, output_mode="update")
 
@@ -148,14 +155,15 @@ def last_hour_trend_stream(spark: SparkSession, feed: str, table: str, minutes_t
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        batch.persist()
         previous = sinks.read_keyed(spark, minutes_table, MINUTE_SCHEMA, before=version)
         newest = previous.select("minute").unionByName(batch.select("minute")).agg(F.max("minute")).first()[0]
-        if newest is None:
-            return
-        cutoff = F.lit(newest) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
-        recent = sinks.upsert_by_key(batch, minutes_table, ["ad_id", "minute"], version,
-                                     where=F.col("minute") > cutoff)
-        sinks.replace_keyed(ads.minute_counts_json(recent, newest, minutes), table, version)
+        if newest is not None:
+            cutoff = F.lit(newest) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+            recent = sinks.upsert_by_key(batch, minutes_table, ["ad_id", "minute"], version,
+                                         where=F.col("minute") > cutoff)
+            sinks.replace_keyed(ads.minute_counts_json(recent, newest, minutes), table, version)
+        batch.unpersist()
 
     return start_foreach_batch(per_minute, handler, checkpoint, trigger, output_mode="update")
 
@@ -171,8 +179,10 @@ def dedup_stream(spark: SparkSession, feed: str, table: str, checkpoint: str, tr
     log = read_feed_stream(spark, feed, max_files_per_trigger).where(click_validity())
     parts = F.split("value", ",")
     keys = [F.trim(F.get(parts, i)).alias(f"f{i}") for i in range(5)]
-    firsts = log.groupBy(*keys).agg(F.min("offset_id").alias("offset_id"))
-    return _publish_counts(firsts, table, [f"f{i}" for i in range(5)], checkpoint, trigger)
+    # The click day follows from the first field, so equal lines share a day.
+    day = F.to_date(F.timestamp_millis(F.trim(F.get(parts, 0)).cast("bigint"))).alias("day")
+    firsts = log.groupBy(day, *keys).agg(F.min("offset_id").alias("offset_id"))
+    return _publish_counts(firsts, table, ["day", *[f"f{i}" for i in range(5)]], checkpoint, trigger)
 
 
 def typed_dedup(firsts: DataFrame) -> DataFrame:
@@ -194,7 +204,8 @@ def top_ads_stream(spark: SparkSession, feed: str, table: str, totals_table: str
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        merged = sinks.upsert_by_key(batch, totals_table, ["ad_id"], version)
+        merged = sinks.upsert_by_key(batch, totals_table, ["ad_id"], version).persist()
         sinks.replace_keyed(ads.heavy_hitters(merged, support), table, version)
+        merged.unpersist()
 
     return start_foreach_batch(totals, handler, checkpoint, trigger, output_mode="update")

@@ -41,7 +41,7 @@ def guard_batch(batch: DataFrame, version: int, blacklist_table: str, counts_tab
     listed = sinks.read_keyed(spark, blacklist_table, MEMBERS, before=version)
     accepted = batch.join(listed, "user_id", "left_anti").select(*batch.columns)
     deltas = ads.user_ad_daily_counts(accepted)
-    changed = sinks.add_counts(deltas, counts_table, COUNT_KEYS, version)
+    changed = sinks.add_counts(deltas, counts_table, COUNT_KEYS, version, partition_by="day")
     flagged = changed.where(F.col("click_count") >= threshold).select("user_id").distinct()
     sinks.add_members(flagged, blacklist_table, "user_id", version)
     return accepted
@@ -79,13 +79,14 @@ def guarded_reports_stream(spark: SparkSession, feed: str, blacklist: DataFrame,
         batch.persist()
         accepted = with_day(guard_batch(batch, version, f"{out}/blacklist", f"{out}/user_counts", threshold))
         geo_delta = accepted.groupBy(*GEO_KEYS).agg(F.count(F.lit(1)).alias("click_count"))
-        geo = sinks.add_counts(geo_delta, f"{out}/geo_counts", GEO_KEYS, version)
+        geo = sinks.add_counts(geo_delta, f"{out}/geo_counts", GEO_KEYS, version, partition_by="day")
         touched = geo.select("day", "area").distinct()
-        all_geo = sinks.read_keyed(spark, f"{out}/geo_counts", geo_delta.schema)
-        area_counts = (all_geo.join(touched, ["day", "area"], "left_semi")
+        days = [r[0] for r in touched.select(F.col("day").cast("string")).distinct().collect()]
+        day_geo = sinks.read_keyed(spark, f"{out}/geo_counts", geo_delta.schema, partitions=days)
+        area_counts = (day_geo.join(touched, ["day", "area"], "left_semi")
                        .groupBy("day", "area", "ad_id").agg(F.sum("click_count").alias("click_count")))
         sinks.upsert_by_key(ads.top_ads_json(area_counts, ["day", "area"], 3), f"{out}/area_top3",
-                            ["day", "area"], version)
+                            ["day", "area"], version, partition_by="day")
         minute_delta = (accepted.groupBy("ad_id", F.date_trunc("minute", "event_time").alias("minute"))
                         .agg(F.count(F.lit(1)).alias("n")))
         previous = sinks.read_keyed(spark, f"{out}/minutes", MINUTE_SCHEMA, before=version)

@@ -108,3 +108,22 @@ def test_member_merge_is_idempotent(spark, scratch):
     once = sorted(r.user_id for r in sinks.add_members(new, path, "user_id", 1).collect())
     twice = sorted(r.user_id for r in sinks.add_members(new, path, "user_id", 2).collect())
     assert once == twice == [1, 2, 3]
+
+
+def test_partitioned_upsert_rewrites_only_touched_days(spark, scratch):
+    path = f"{scratch}/keyed_days_{time.time_ns()}"
+    schema = "day date, ad_id bigint, click_count bigint"
+    base = spark.sql("SELECT * FROM VALUES (DATE'2026-03-01', 1L, 5L), (DATE'2026-03-02', 1L, 7L), "
+                     "(DATE'2026-03-02', 2L, 1L) AS t(day, ad_id, click_count)")
+    sinks.upsert_by_key(base, path, ["day", "ad_id"], 1, partition_by="day")
+    upd = spark.sql("SELECT * FROM VALUES (DATE'2026-03-02', 2L, 4L), (DATE'2026-03-03', 9L, 1L) "
+                    "AS t(day, ad_id, click_count)")
+    written = sinks.upsert_by_key(upd, path, ["day", "ad_id"], 2, partition_by="day")
+    assert sorted(str(r.day) for r in written.select("day").distinct().collect()) == ["2026-03-02", "2026-03-03"]
+    again = sinks.upsert_by_key(upd, path, ["day", "ad_id"], 2, partition_by="day")
+    assert sorted(again.collect()) == sorted(written.collect())
+    table = sorted((str(r.day), r.ad_id, r.click_count) for r in sinks.read_keyed(spark, path, schema).collect())
+    assert table == [("2026-03-01", 1, 5), ("2026-03-02", 1, 7), ("2026-03-02", 2, 4), ("2026-03-03", 9, 1)]
+    before = sorted((str(r.day), r.ad_id, r.click_count)
+                    for r in sinks.read_keyed(spark, path, schema, before=2).collect())
+    assert before == [("2026-03-01", 1, 5), ("2026-03-02", 1, 7), ("2026-03-02", 2, 1)]
