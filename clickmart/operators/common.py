@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension a report broadcasts without asking the planner: the city
-# table is fixed at a few dozen rows, so this leaves a wide margin.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest estimated size of a dimension a report broadcasts: the city table
+# is a few kilobytes, so this leaves a wide margin while keeping every
+# executor's copy small.
+BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; runs no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count runs on the dimension table alone (a metadata-only scan for
-    Parquet).  A larger table is returned unmarked and joined by shuffle.
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if its estimated size is at most ``max_bytes``.
+
+    A larger table is returned unmarked and joined by shuffle, where adaptive
+    execution can still broadcast it from its measured size.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def rank_desc(df: DataFrame, groups: list[str], value: str, name: str = "rank",

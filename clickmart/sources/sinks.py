@@ -172,14 +172,19 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], version: int,
     merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     if where is not None:
         merged = merged.where(where)
+    return _write_partitioned(merged, path, version, partition_by, keys, files_per_partition)
+
+
+def _write_partitioned(rows: DataFrame, path: str, version: int, partition_by: str, keys: list[str],
+                       files_per_partition: int = 2) -> DataFrame:
     out = f"{path}/{_VERSION}{version:012d}.{uuid.uuid4().hex[:12]}"
     # Cluster rows by partition (and a hash bucket of the key) so each task
     # writes a few files instead of one small file per partition it holds.
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(files_per_partition))
-    (merged.withColumn(_PART, F.col(partition_by).cast("string"))
+    (rows.withColumn(_PART, F.col(partition_by).cast("string"))
      .repartition(F.col(_PART), bucket)
      .write.mode("errorifexists").partitionBy(_PART).parquet(out))
-    return spark.read.schema(updates.schema).parquet(out).select(*updates.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
 def add_counts(deltas: DataFrame, path: str, keys: list[str], version: int, count: str = "click_count",
@@ -187,16 +192,22 @@ def add_counts(deltas: DataFrame, path: str, keys: list[str], version: int, coun
     """Add per-key count increments to a keyed count table; returns the changed rows.
 
     The base is the newest version older than ``version``, so replaying a
-    batch adds its increments once.
+    batch adds its increments once.  A partitioned table merges only the
+    partitions the increments touch, in one outer join.
     """
     spark = deltas.sparkSession
-    touched = None
-    if partition_by is not None:
-        touched = [r[0] for r in deltas.select(F.col(partition_by).cast("string")).distinct().collect()]
+    if partition_by is None:
+        current = read_keyed(spark, path, deltas.schema, before=version)
+        changed = (deltas.alias("d").join(current.alias("c"), keys, "left")
+                   .select(*keys, (F.col(f"d.{count}") + F.coalesce(F.col(f"c.{count}"), F.lit(0))).alias(count)))
+        upsert_by_key(changed, path, keys, version)
+        return read_keyed(spark, path, deltas.schema).join(deltas.select(*keys), keys, "left_semi")
+    touched = [r[0] for r in deltas.select(F.col(partition_by).cast("string")).distinct().collect()]
     current = read_keyed(spark, path, deltas.schema, before=version, partitions=touched)
-    changed = (deltas.alias("d").join(current.alias("c"), keys, "left")
-               .select(*keys, (F.col(f"d.{count}") + F.coalesce(F.col(f"c.{count}"), F.lit(0))).alias(count)))
-    written = upsert_by_key(changed, path, keys, version, partition_by=partition_by)
+    merged = (current.alias("c").join(deltas.alias("d"), keys, "full")
+              .select(*keys, (F.coalesce(F.col(f"c.{count}"), F.lit(0))
+                              + F.coalesce(F.col(f"d.{count}"), F.lit(0))).alias(count)))
+    written = _write_partitioned(merged, path, version, partition_by, keys)
     return written.join(deltas.select(*keys), keys, "left_semi")
 
 
