@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.functions.formatting import SHARE_PATTERN, percent
+
 # Largest estimated size of a dimension a report broadcasts: the city table
 # is a few kilobytes, so this leaves a wide margin while keeping every
 # executor's copy small.
@@ -43,3 +45,27 @@ def rank_desc(df: DataFrame, groups: list[str], value: str, name: str = "rank",
     if max_rank is not None:
         hist = hist.where(F.col(name) <= max_rank)
     return df.join(hist, [*groups, value])
+
+
+def share_remark(counts: DataFrame, keys: list[str], item: str, count: str, top: int = 2,
+                 other: str = "其他", pattern: str = SHARE_PATTERN) -> DataFrame:
+    """Per ``keys`` group: its total and a remark on the items with the largest shares.
+
+    ``counts`` holds one count per (keys, item).  The remark lists the ``top``
+    items (ties by item ascending) as ``item:pct``, then ``other:pct`` for the
+    rest, always present, joined by ", "; pct is the share of the group's
+    total.  Only the ``top`` leaders of each group are gathered into a list,
+    so no group is collected whole.
+    """
+    totals = counts.groupBy(*keys).agg(F.sum(count).alias("total"))
+    order = Window.partitionBy(*keys).orderBy(F.desc(count), F.asc(item))
+    leaders = (counts.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= top)
+               .groupBy(*keys)
+               .agg(F.sort_array(F.collect_list(F.struct("_pos", F.col(item).alias("i"),
+                                                         F.col(count).alias("n")))).alias("_lead")))
+    total = F.col("total")
+    named = F.transform("_lead", lambda c: F.concat(c["i"], F.lit(":"), percent(c["n"] / total, pattern)))
+    rest = total - F.aggregate("_lead", F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"])
+    remainder = F.concat(F.lit(other + ":"), percent(rest / total, pattern))
+    return (totals.join(leaders, keys)
+            .select(*keys, "total", F.array_join(F.concat(named, F.array(remainder)), ", ").alias("remark")))

@@ -36,17 +36,17 @@ def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_user_actions(spark: SparkSession, root: str, table: str = "user_visit_action_typed",
-                        location: str | None = None, rejects_path: str | None = None,
-                        files_per_day: int = 4) -> DataFrame:
+                        location: str | None = None, rejects_path: str | None = None) -> DataFrame:
     """Load the raw action log into a typed, de-duplicated table partitioned by log day.
 
     Rows whose date or time do not parse go to ``rejects_path``.  Before the
-    write, rows are clustered by (day, hash bucket of action id) so each task
-    writes a few large files instead of one small file per day.
+    write, rows are rebalanced by day: adaptive execution sizes the write
+    tasks per day, so each day gets a few large files rather than one small
+    file per upstream task, and a heavy day is split across tasks.
     """
     base = location or work_folder(spark, "warehouse")
     typed, rejects = typed_actions(load_actions(spark, root))
-    clustered = typed.repartition(F.col("date"), F.pmod(F.xxhash64("action_id"), F.lit(files_per_day)))
+    clustered = typed.hint("rebalance", "date")
     replace_table(clustered, table, base, partition_by=["date"])
     rejects.write.mode("append").parquet(rejects_path or f"{base}/{table}_rejects")
     return spark.table(table).select("action_id", "date", "user_id", "session_id", "page_id", "action_time",

@@ -147,7 +147,7 @@ def read_keyed(spark: SparkSession, path: str, schema, before: int | None = None
 
 
 def upsert_by_key(updates: DataFrame, path: str, keys: list[str], version: int, where=None,
-                  partition_by: str | None = None, files_per_partition: int = 2) -> DataFrame:
+                  partition_by: str | None = None) -> DataFrame:
     """Publish the newest value per key, leaving other keys as they were.
 
     The new version is the previous one minus the updated keys, plus the
@@ -172,17 +172,16 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], version: int,
     merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     if where is not None:
         merged = merged.where(where)
-    return _write_partitioned(merged, path, version, partition_by, keys, files_per_partition)
+    return _write_partitioned(merged, path, version, partition_by)
 
 
-def _write_partitioned(rows: DataFrame, path: str, version: int, partition_by: str, keys: list[str],
-                       files_per_partition: int = 2) -> DataFrame:
+def _write_partitioned(rows: DataFrame, path: str, version: int, partition_by: str) -> DataFrame:
     out = f"{path}/{_VERSION}{version:012d}.{uuid.uuid4().hex[:12]}"
-    # Cluster rows by partition (and a hash bucket of the key) so each task
-    # writes a few files instead of one small file per partition it holds.
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(files_per_partition))
+    # Rebalance by partition: adaptive execution groups each partition's rows
+    # into right-sized tasks, splitting a large day and merging small ones,
+    # so each day gets a few files rather than one per upstream task.
     (rows.withColumn(_PART, F.col(partition_by).cast("string"))
-     .repartition(F.col(_PART), bucket)
+     .hint("rebalance", _PART)
      .write.mode("errorifexists").partitionBy(_PART).parquet(out))
     return rows.sparkSession.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
@@ -207,7 +206,7 @@ def add_counts(deltas: DataFrame, path: str, keys: list[str], version: int, coun
     merged = (current.alias("c").join(deltas.alias("d"), keys, "full")
               .select(*keys, (F.coalesce(F.col(f"c.{count}"), F.lit(0))
                               + F.coalesce(F.col(f"d.{count}"), F.lit(0))).alias(count)))
-    written = _write_partitioned(merged, path, version, partition_by, keys)
+    written = _write_partitioned(merged, path, version, partition_by)
     return written.join(deltas.select(*keys), keys, "left_semi")
 
 
