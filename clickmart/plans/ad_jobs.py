@@ -114,6 +114,16 @@ def daily_area_city_ad_counts(spark: SparkSession, root: str) -> DataFrame:
     return ads.daily_area_city_ad_counts(_clicks(spark, root))
 
 
+def ad_click_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Batch backfill of the dedup stream: the first record of each distinct click line."""
+    return ads.first_of_each_click(read_table(spark, root, "ad_click_log"))
+
+
+def top_ads(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
+    """Batch backfill of the top-ads stream: ads with at least ``support`` of all clicks."""
+    return ads.heavy_hitter_ads(_clicks(spark, root), support)
+
+
 def ad_clicks_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Typed clicks with their UTC day."""
     return with_day(_clicks(spark, root)).select("offset_id", "event_time", "day", "area", "city_name",

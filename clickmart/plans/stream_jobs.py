@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickmart.operators import ads
 from clickmart.session import table_path, work_folder
@@ -21,9 +20,6 @@ from clickmart.streaming import ad_streams as st
 from clickmart.streaming import guard
 from clickmart.streaming.runner import AVAILABLE_NOW, finish
 
-DAY_KEYS = T.StructType([T.StructField("day", T.DateType())])
-
-
 def _feed(root: str) -> str:
     return table_path(root, "ad_click_log")
 

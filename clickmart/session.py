@@ -57,11 +57,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed from Python."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under a folder of Parquet tables."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from clickmart.functions.formatting import FUNNEL_PATTERN, SHARE_PATTERN, pairs_json, percent
 from clickmart.functions.idlists import id_list
 from clickmart.operators.common import rank_desc, share_remark
-from clickmart.operators.selection import preview_actions
+from clickmart.operators.ads import merge_blacklist
+from clickmart.operators.selection import filter_conditions, preview_actions
 
 
 def test_id_list_drops_junk_keeps_order_and_repeats(spark):
@@ -52,3 +53,25 @@ def test_rank_desc_matches_sql_rank(spark):
 def test_preview_is_ordered(spark):
     df = spark.createDataFrame([(i,) for i in (9, 3, 7, 1)], "action_id bigint")
     assert [r.action_id for r in preview_actions(df, 2).collect()] == [1, 3]
+
+
+def test_merge_blacklist_keeps_members_once(spark):
+    existing = spark.createDataFrame([(1,), (1,), (2,)], "user_id bigint")
+    new = spark.createDataFrame([(2,), (3,)], "user_id bigint")
+    merged = merge_blacklist(existing, new)
+    assert sorted(r.user_id for r in merged.collect()) == [1, 2, 3]
+    assert sorted(merge_blacklist(merged, new).collect()) == sorted(merged.collect())
+
+
+def test_filter_conditions_on_one_profile_row(spark):
+    # Invented actions and profiles: user 2 meets age and occupation only on different rows.
+    actions = spark.createDataFrame([(1, 1, "2026-03-01", 5), (2, 2, "2026-03-01", 5), (3, 1, "2026-03-02", 6),
+                                     (4, 9, "2026-03-01", 5)],
+                                    "action_id bigint, user_id bigint, date string, city_id bigint")
+    users = spark.createDataFrame([(1, 40, " Teacher ", "F"), (2, 40, "sales", "M"), (2, 20, "teacher", "M")],
+                                  "user_id bigint, age int, professional string, gender string")
+    got = filter_conditions(actions, users, start_date="2026-03-01", end_date="2026-03-01", min_age=30,
+                            professionals=["TEACHER"], gender="f", city_ids=[5])
+    assert [r.action_id for r in got.collect()] == [1]
+    everything = filter_conditions(actions, users)
+    assert everything.count() == 4

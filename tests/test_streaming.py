@@ -127,3 +127,27 @@ def test_partitioned_upsert_rewrites_only_touched_days(spark, scratch):
     before = sorted((str(r.day), r.ad_id, r.click_count)
                     for r in sinks.read_keyed(spark, path, schema, before=2).collect())
     assert before == [("2026-03-01", 1, 5), ("2026-03-02", 1, 7), ("2026-03-02", 2, 1)]
+
+
+def test_batch_top2_ranks_each_batch_alone(spark, scratch, feed):
+    out = f"{scratch}/top2_{time.time_ns()}"
+    finish(st.batch_top2_stream(spark, feed, f"{out}/t", f"{out}/ck", 2, AVAILABLE_NOW, 1))
+    got = {(r.batch_id, r.area): r.ads_json for r in
+           sinks.read_keyed(spark, f"{out}/t", "batch_id bigint, area string, ads_json string").collect()}
+    assert got == {(0, "华东"): '[{"5":2}]', (0, "华北"): '[{"1":1}]',
+                   (1, "华东"): '[{"2":1},{"5":1}]', (2, "华北"): '[{"1":1}]'}
+
+
+def test_watermark_drops_clicks_later_than_the_delay(spark, scratch):
+    # Invented feed: the third batch brings a click from the previous day,
+    # after the watermark (newest click minus two hours) has passed that day.
+    folder = f"{scratch}/feed_late_{time.time_ns()}"
+    os.makedirs(folder)
+    write_feed(spark, folder, [["1561088760000,华东,杭州,103,5"],
+                               ["1561111200000,华东,杭州,103,5"],
+                               ["1561000000000,华东,杭州,104,5"]])
+    out = f"{scratch}/wm_{time.time_ns()}"
+    finish(st.watermarked_geo_stream(spark, folder, f"{out}/t", f"{out}/ck", "2 hours", AVAILABLE_NOW, 1))
+    got = sorted((str(r.day), r.click_count) for r in sinks.read_keyed(
+        spark, f"{out}/t", "day date, area string, city_name string, ad_id bigint, click_count bigint").collect())
+    assert got == [("2019-06-21", 2)]
