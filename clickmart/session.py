@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: runtime re-planning with skew splitting, UTC
-# day and minute boundaries, and Arrow for the few pandas helpers.
+# day and minute boundaries, Arrow for the few pandas helpers, and off-heap
+# streaming state.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,11 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (running counts, seen clicks) lives in RocksDB off the
+    # JVM heap, with changelog commits so a batch writes only what changed.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
