@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.functions.timeparts import utc_hour_of_day
 from clickmart.sources.feed import with_day
 
 FEATURES = ["clicks", "active_days", "distinct_ads", "distinct_cities", "max_day_ad_clicks", "clicks_per_day",
@@ -34,7 +35,7 @@ def user_click_features(clicks: DataFrame) -> DataFrame:
         F.count_distinct("day").alias("active_days"),
         F.count_distinct("ad_id").alias("distinct_ads"),
         F.count_distinct("city_name").alias("distinct_cities"),
-        F.avg((F.hour("event_time") < 6).cast("double")).alias("night_share")))
+        F.avg((utc_hour_of_day("event_time") < 6).cast("double")).alias("night_share")))
     return (base.join(bursts, "user_id").join(top_ad, "user_id")
             .select("user_id", "clicks", "active_days", "distinct_ads", "distinct_cities", "max_day_ad_clicks",
                     (F.col("clicks") / F.col("active_days")).alias("clicks_per_day"),

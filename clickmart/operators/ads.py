@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.formatting import pairs_json
+from clickmart.functions.timeparts import utc_hhmm, utc_hour_start, utc_minute_start
 from clickmart.sources.feed import click_validity, typed_click_columns, with_day
 
 
@@ -87,7 +88,7 @@ def minute_trend(clicks: DataFrame, as_of, minutes: int = 60) -> DataFrame:
     ``minutes_json`` lists only minutes with clicks, oldest first, as
     ``[{"HH:mm":count},...]``.
     """
-    per_minute = (clicks.groupBy("ad_id", F.date_trunc("minute", "event_time").alias("minute"))
+    per_minute = (clicks.groupBy("ad_id", utc_minute_start("event_time").alias("minute"))
                   .agg(F.count(F.lit(1)).alias("n")))
     return minute_counts_json(per_minute, as_of, minutes)
 
@@ -97,10 +98,10 @@ def minute_counts_json(per_minute: DataFrame, as_of, minutes: int = 60) -> DataF
 
     ``per_minute`` holds counts per (ad_id, minute start).
     """
-    end = F.date_trunc("minute", F.lit(as_of).cast("timestamp")) + F.expr("INTERVAL 1 MINUTE")
+    end = utc_minute_start(F.lit(as_of).cast("timestamp")) + F.expr("INTERVAL 1 MINUTE")
     start = end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
     window = per_minute.where((F.col("minute") >= start) & (F.col("minute") < end))
-    pairs = F.sort_array(F.collect_list(F.struct("minute", F.date_format("minute", "HH:mm").alias("k"), "n")))
+    pairs = F.sort_array(F.collect_list(F.struct("minute", utc_hhmm("minute").alias("k"), "n")))
     return window.groupBy("ad_id").agg(pairs_json(pairs).alias("minutes_json"))
 
 
@@ -115,7 +116,7 @@ def late_click_audit(clicks: DataFrame, delay_seconds: float = 600) -> DataFrame
 
 def ad_hourly_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per ad and UTC hour of click time."""
-    return (clicks.groupBy("ad_id", F.date_trunc("hour", "event_time").alias("hour_start"))
+    return (clicks.groupBy("ad_id", utc_hour_start("event_time").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("click_count")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.idlists import id_list
+from clickmart.functions.timeparts import parse_utc
 from clickmart.operators import audits
 from clickmart.session import work_folder
 from clickmart.sources.sinks import replace_table
@@ -22,7 +23,7 @@ def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     row.
     """
     date = F.try_to_date(F.col("date"), "yyyy-MM-dd")
-    ts = F.try_to_timestamp(F.col("action_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    ts = parse_utc("action_time")
     flagged = actions.withColumn("_date", date).withColumn("_ts", ts)
     ok = F.col("_date").isNotNull() & F.col("_ts").isNotNull()
     typed = flagged.where(ok).select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.functions.timeparts import utc_day
 from clickmart.sources.tables import AD_CLICK_LOG
 
 CLICK_COLUMNS = ["offset_id", "event_time", "area", "city_name", "user_id", "ad_id"]
@@ -67,7 +68,7 @@ def parse_ad_clicks(log: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
 
 def with_day(clicks: DataFrame) -> DataFrame:
     """Add ``day``, the UTC date of the click time."""
-    return clicks.withColumn("day", F.to_date("event_time"))
+    return clicks.withColumn("day", utc_day("event_time"))
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.formatting import pairs_json
+from clickmart.functions.timeparts import utc_day
 from clickmart.operators import ads
 from clickmart.sources import sinks
 from clickmart.sources.feed import click_validity, parse_ad_clicks, read_feed_stream, typed_click_columns, with_day
@@ -85,7 +86,7 @@ def watermarked_geo_stream(spark: SparkSession, feed: str, table: str, checkpoin
     clicks = _clicks(spark, feed, max_files_per_trigger).withWatermark("event_time", delay)
     counts = (clicks.groupBy(F.window("event_time", "1 day"), "area", "city_name", "ad_id")
               .agg(F.count(F.lit(1)).alias("click_count"))
-              .select(F.to_date(F.col("window.start")).alias("day"), "area", "city_name", "ad_id", "click_count"))
+              .select(utc_day(F.col("window.start")).alias("day"), "area", "city_name", "ad_id", "click_count"))
     return _publish_counts(counts, table, ["day", "area", "city_name", "ad_id"], checkpoint, trigger)
 
 
@@ -180,7 +181,7 @@ def dedup_stream(spark: SparkSession, feed: str, table: str, checkpoint: str, tr
     parts = F.split("value", ",")
     keys = [F.trim(F.get(parts, i)).alias(f"f{i}") for i in range(5)]
     # The click day follows from the first field, so equal lines share a day.
-    day = F.to_date(F.timestamp_millis(F.trim(F.get(parts, 0)).cast("bigint"))).alias("day")
+    day = utc_day(F.timestamp_millis(F.trim(F.get(parts, 0)).cast("bigint"))).alias("day")
     firsts = log.groupBy(day, *keys).agg(F.min("offset_id").alias("offset_id"))
     return _publish_counts(firsts, table, ["day", *[f"f{i}" for i in range(5)]], checkpoint, trigger)
 

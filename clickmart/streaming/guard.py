@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmart.functions.timeparts import utc_minute_start
 from clickmart.operators import ads
 from clickmart.sources import sinks
 from clickmart.sources.feed import parse_ad_clicks, read_feed_stream, with_day
@@ -87,7 +88,7 @@ def guarded_reports_stream(spark: SparkSession, feed: str, blacklist: DataFrame,
                        .groupBy("day", "area", "ad_id").agg(F.sum("click_count").alias("click_count")))
         sinks.upsert_by_key(ads.top_ads_json(area_counts, ["day", "area"], 3), f"{out}/area_top3",
                             ["day", "area"], version, partition_by="day")
-        minute_delta = (accepted.groupBy("ad_id", F.date_trunc("minute", "event_time").alias("minute"))
+        minute_delta = (accepted.groupBy("ad_id", utc_minute_start("event_time").alias("minute"))
                         .agg(F.count(F.lit(1)).alias("n")))
         previous = sinks.read_keyed(spark, f"{out}/minutes", MINUTE_SCHEMA, before=version)
         newest = previous.select("minute").unionByName(minute_delta.select("minute")).agg(F.max("minute")).first()[0]
