@@ -35,16 +35,34 @@ def seed_blacklist(existing: DataFrame, table: str) -> None:
         sinks.add_members(ads.blacklisted_users(existing), table, "user_id", 0)
 
 
+# Most distinct users of one micro-batch whose id set is broadcast to probe
+# the blacklist; a larger batch joins by shuffle.
+BATCH_USERS_BROADCAST_LIMIT = 1_000_000
+
+
 def guard_batch(batch: DataFrame, version: int, blacklist_table: str, counts_table: str,
                 threshold: int = 100) -> DataFrame:
-    """Apply the guard to one batch of typed clicks; returns the accepted clicks."""
+    """Apply the guard to one batch of typed clicks; returns the accepted clicks.
+
+    The blacklist can be far larger than a batch, so it is probed with the
+    batch's own user ids: the (size-checked) id set is broadcast and the
+    blacklist scan keeps only listed users of this batch, so no part of the
+    blacklist is shuffled.  The blacklist gets a new version only when
+    someone is newly flagged.
+    """
     spark = batch.sparkSession
     listed = sinks.read_keyed(spark, blacklist_table, MEMBERS, before=version)
-    accepted = batch.join(listed, "user_id", "left_anti").select(*batch.columns)
+    users = batch.select("user_id").distinct().persist()
+    probe = F.broadcast(users) if users.count() <= BATCH_USERS_BROADCAST_LIMIT else users
+    hits = listed.join(probe, "user_id", "left_semi")
+    accepted = batch.join(F.broadcast(hits), "user_id", "left_anti").select(*batch.columns)
     deltas = ads.user_ad_daily_counts(accepted)
     changed = sinks.add_counts(deltas, counts_table, COUNT_KEYS, version, partition_by="day")
-    flagged = changed.where(F.col("click_count") >= threshold).select("user_id").distinct()
-    sinks.add_members(flagged, blacklist_table, "user_id", version)
+    flagged = changed.where(F.col("click_count") >= threshold).select("user_id").distinct().persist()
+    if not flagged.isEmpty():
+        sinks.add_members(flagged, blacklist_table, "user_id", version)
+    flagged.unpersist()
+    users.unpersist()
     return accepted
 
 
