@@ -27,11 +27,15 @@ def replace_table(df: DataFrame, name: str, location: str, partition_by: list[st
     """Drop warehouse table ``name`` if present and write ``df`` in its place.
 
     The table is external: its files go to a new folder under ``location``,
-    and dropping the earlier definition leaves earlier files untouched.
-    Returns the new folder.
+    and dropping the earlier definition leaves earlier files untouched.  An
+    existing managed table is refused, since dropping it would delete its
+    data.  Returns the new folder.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop or rename it before replacing it here")
+        spark.sql(f"DROP TABLE {name}")
     folder = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists").format("parquet").option("path", folder)
     if partition_by:
