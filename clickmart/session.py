@@ -47,8 +47,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     a local-mode session without one gets a fresh folder of its own, since a
     machine-local folder is useless to executors on other hosts.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
