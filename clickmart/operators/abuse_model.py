@@ -25,18 +25,24 @@ FEATURES = ["clicks", "active_days", "distinct_ads", "distinct_cities", "max_day
 
 
 def user_click_features(clicks: DataFrame) -> DataFrame:
-    """One row of behaviour features per clicking user."""
-    day_ad = (with_day(clicks).groupBy("user_id", "day", "ad_id").agg(F.count(F.lit(1)).alias("n")))
-    bursts = day_ad.groupBy("user_id").agg(F.max("n").alias("max_day_ad_clicks"))
-    per_ad = clicks.groupBy("user_id", "ad_id").agg(F.count(F.lit(1)).alias("n"))
-    top_ad = per_ad.groupBy("user_id").agg(F.max("n").alias("_top"))
-    base = (with_day(clicks).groupBy("user_id").agg(
+    """One row of behaviour features per clicking user.
+
+    Two passes over the clicks: one per user (volume, cities, night share)
+    and one per (user, day, ad), from which the day, ad and burst features
+    are derived without touching the clicks again.
+    """
+    base = clicks.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("clicks"),
-        F.count_distinct("day").alias("active_days"),
-        F.count_distinct("ad_id").alias("distinct_ads"),
         F.count_distinct("city_name").alias("distinct_cities"),
-        F.avg((utc_hour_of_day("event_time") < 6).cast("double")).alias("night_share")))
-    return (base.join(bursts, "user_id").join(top_ad, "user_id")
+        F.avg((utc_hour_of_day("event_time") < 6).cast("double")).alias("night_share"))
+    day_ad = with_day(clicks).groupBy("user_id", "day", "ad_id").agg(F.count(F.lit(1)).alias("n"))
+    spread = day_ad.groupBy("user_id").agg(
+        F.max("n").alias("max_day_ad_clicks"),
+        F.count_distinct("day").alias("active_days"),
+        F.count_distinct("ad_id").alias("distinct_ads"))
+    top_ad = (day_ad.groupBy("user_id", "ad_id").agg(F.sum("n").alias("n"))
+              .groupBy("user_id").agg(F.max("n").alias("_top")))
+    return (base.join(spread, "user_id").join(top_ad, "user_id")
             .select("user_id", "clicks", "active_days", "distinct_ads", "distinct_cities", "max_day_ad_clicks",
                     (F.col("clicks") / F.col("active_days")).alias("clicks_per_day"),
                     (F.col("_top") / F.col("clicks")).alias("top_ad_share"), "night_share"))
