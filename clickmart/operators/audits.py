@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.kinds import action_kind, is_product_click
@@ -12,21 +12,25 @@ from clickmart.functions.text import folded_keyword
 def orphan_action_audit(actions: DataFrame, users: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Referenced ids missing from the user, city or product tables, with action counts.
 
-    Actions are first counted per referenced id, so each anti-join compares
-    one row per id rather than one per action.
+    Each action emits its (dimension, id) references in one pass; they are
+    counted per id before one anti-join against the known ids, so the join
+    compares one row per referenced id rather than one per action.
     """
-    def missing(dim_name: str, ids: DataFrame, dim: DataFrame, dim_key: str) -> DataFrame:
-        counted = ids.groupBy("missing_id").agg(F.count(F.lit(1)).alias("actions"))
-        known = dim.select(F.col(dim_key).alias("missing_id")).distinct()
-        return (counted.join(known, "missing_id", "left_anti")
-                .select(F.lit(dim_name).alias("dimension"), "missing_id", "actions"))
-
-    user_ids = actions.select(F.col("user_id").alias("missing_id"))
-    city_ids = actions.select(F.col("city_id").alias("missing_id"))
-    product_ids = actions.where(is_product_click()).select(F.col("click_product_id").alias("missing_id"))
-    return (missing("user", user_ids, users, "user_id")
-            .unionByName(missing("city", city_ids, cities, "city_id"))
-            .unionByName(missing("product", product_ids, products, "product_id")))
+    def ref(name: str, col) -> Column:
+        return F.struct(F.lit(name).alias("dimension"), col.cast("bigint").alias("missing_id"))
+
+    refs = (actions.select(F.explode(F.array(
+        ref("user", F.col("user_id")),
+        ref("city", F.col("city_id")),
+        F.when(is_product_click(), ref("product", F.col("click_product_id"))))).alias("r"))
+        .where(F.col("r").isNotNull()).select("r.*"))
+    counted = refs.groupBy("dimension", "missing_id").agg(F.count(F.lit(1)).alias("actions"))
+    known = (users.select(F.lit("user").alias("dimension"), F.col("user_id").alias("missing_id"))
+             .unionByName(cities.select(F.lit("city").alias("dimension"), F.col("city_id").alias("missing_id")))
+             .unionByName(products.select(F.lit("product").alias("dimension"),
+                                          F.col("product_id").alias("missing_id")))
+             .distinct())
+    return counted.join(known, ["dimension", "missing_id"], "left_anti").select("dimension", "missing_id", "actions")
 
 
 def duplicate_user_profiles(users: DataFrame) -> DataFrame:
