@@ -118,7 +118,8 @@ def batch_top2_stream(spark: SparkSession, feed: str, table: str, checkpoint: st
 
     Clicks are counted per (day, area, ad) within the batch; an ad clicked on
     two days of one batch can appear twice.  Rows are stamped with the batch
-    id and keyed by (batch id, area), so a replay republishes the same rows.
+    id and keyed by (batch id, area), partitioned by batch, so each batch
+    writes only its own rows and a replay republishes the same ones.
     """
     clicks = with_day(_clicks(spark, feed, max_files_per_trigger))
 
@@ -130,7 +131,7 @@ def batch_top2_stream(spark: SparkSession, feed: str, table: str, checkpoint: st
                                                      F.col("click_count").alias("n"))))
         rows = (top.groupBy("area").agg(pairs_json(pairs).alias("ads_json"))
                 .select(F.lit(batch_id).cast("long").alias("batch_id"), "area", "ads_json"))
-        sinks.upsert_by_key(rows, table, ["batch_id", "area"], batch_id + 1)
+        sinks.upsert_by_key(rows, table, ["batch_id", "area"], batch_id + 1, partition_by="batch_id")
 
     return start_foreach_batch(clicks, handler, checkpoint, trigger)
 
