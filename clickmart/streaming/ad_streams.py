@@ -105,8 +105,9 @@ def daily_top3_stream(spark: SparkSession, feed: str, table: str, counts_table:
         batch.persist()
         merged = sinks.upsert_by_key(batch, counts_table, ["day", "area", "ad_id"], version, partition_by="day")
         touched = batch.select("day", "area").distinct()
-        ranked = ads.top_ads_json(merged.join(touched, ["day", "area"], "left_semi"), ["day", "area"], n)
+        ranked = ads.top_ads_json(merged.join(touched, ["day", "area"], "left_semi"), ["day", "area"], n).persist()
         sinks.upsert_by_key(ranked, table, ["day", "area"], version, partition_by="day")
+        ranked.unpersist()
         batch.unpersist()
 
     return start_foreach_batch(counts, handler, checkpoint, trigger, output_mode="update")
