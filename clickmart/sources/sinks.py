@@ -80,17 +80,18 @@ def reload_report(df: DataFrame, path: str | None = None, *, jdbc_url: str | Non
 
 
 def _version_dirs(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Committed version folders under ``path`` as (version, folder), oldest first."""
+    """Committed version folders under ``path`` as (version, folder), oldest first.
+
+    One glob over the commit markers finds them all in a single listing.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{_VERSION}*/_SUCCESS"))
     found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(_VERSION) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append((int(name[len(_VERSION):].split(".")[0]), status.getPath().toString()))
+    for status in markers or []:
+        folder = status.getPath().getParent()
+        found.append((int(folder.getName()[len(_VERSION):].split(".")[0]), folder.toString()))
     return sorted(found)
 
 
