@@ -43,7 +43,11 @@ def test_guard_and_counts_survive_a_restart(spark, scratch, feed_parts):
         land(staged, part, landing)
         finish(guard.guard_stream(spark, landing, blacklist, f"{out}/bl", f"{out}/counts", f"{out}/ck_guard",
                                   100, AVAILABLE_NOW, 1),
-               st.daily_geo_stream(spark, landing, f"{out}/geo", f"{out}/ck_geo", AVAILABLE_NOW, 2))
+               st.daily_geo_stream(spark, landing, f"{out}/geo", f"{out}/ck_geo", AVAILABLE_NOW, 2),
+               st.ad_totals_stream(spark, landing, f"{out}/totals", f"{out}/ck_totals", AVAILABLE_NOW, 3),
+               st.user_ad_daily_stream(spark, landing, f"{out}/uad", f"{out}/ck_uad", AVAILABLE_NOW, 2),
+               st.daily_top3_stream(spark, landing, f"{out}/top3", f"{out}/top3_counts", f"{out}/ck_top3", 3,
+                                    AVAILABLE_NOW, 1))
     members = {r.user_id for r in sinks.read_keyed(spark, f"{out}/bl", guard.MEMBERS).collect()}
     expected = {r.user_id for r in ad_jobs.blacklist_merge(spark, root).collect()}
     assert members == expected
@@ -51,3 +55,9 @@ def test_guard_and_counts_survive_a_restart(spark, scratch, feed_parts):
                                                 "click_count bigint")
     assert sorted(geo.collect()) == sorted(ad_jobs.daily_area_city_ad_counts(spark, root).collect())
     assert geo.agg(F.sum("click_count")).first()[0] == ad_jobs.parse_ad_clicks(spark, root).count()
+    totals = sinks.read_keyed(spark, f"{out}/totals", "ad_id bigint, click_count bigint")
+    assert sorted(totals.collect()) == sorted(ad_jobs.ad_totals(spark, root).collect())
+    uad = sinks.read_keyed(spark, f"{out}/uad", "day date, user_id bigint, ad_id bigint, click_count bigint")
+    assert sorted(uad.collect()) == sorted(ad_jobs.user_ad_daily_counts(spark, root).collect())
+    top3 = sinks.read_keyed(spark, f"{out}/top3", "day date, area string, ads_json string")
+    assert sorted(top3.collect()) == sorted(ad_jobs.daily_area_top3_ads(spark, root).collect())
