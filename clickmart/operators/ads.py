@@ -278,4 +278,5 @@ AD_CLICK_DEDUP_SQL = CLICKS_CTE.replace("FROM p),", "FROM p),", 1) + """
 , k AS (SELECT c.*, p.parts FROM c JOIN p USING (offset_id)),
 fst AS (SELECT min(offset_id) AS offset_id FROM k
         GROUP BY trim(parts[1]), trim(parts[2]), trim(parts[3]), trim(parts[4]), trim(parts[5]))
-SELECT offset_id, event_time, day, area, city_name, user_id, ad_id FROM c WHERE offset_id IN (SELECT offset_id FROM fst)"""
+SELECT offset_id, event_time, day, area, city_name, user_id, ad_id FROM c
+WHERE offset_id IN (SELECT offset_id FROM fst)"""

@@ -15,7 +15,8 @@ from tests.conftest import duck_for
 
 def test_keyword_folding_brute_force(spark):
     # Invented search texts: full-width, mixed case, blank, surrounding spaces.
-    texts = ["ＵＳＢ－Ｃ　Hub", "usb-c hub", "  USB-C HUB ", "保温杯", "保温杯", "", "   ", None, "Yoga Mat",
+    texts = ["ＵＳＢ－Ｃ　Hub", "usb-c hub", "  USB-C HUB ", "保温杯", "保温杯", "", "   ", None,
+             "Yoga Mat",
              "yoga  mat", "ｙｏｇａ ｍａｔ", "x" * 1500]
     rows = [(i, "2026-03-01", 1, "s", 1, "2026-03-01 00:00:00", t, -1, -1, None, None, None, None, 1)
             for i, t in enumerate(texts)]
