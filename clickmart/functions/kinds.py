@@ -28,11 +28,19 @@ def category_kind() -> Column:
             .when(F.col("pay_category_ids").isNotNull(), F.lit("pay")))
 
 
-def category_mentions() -> Column:
-    """The category ids an action mentions under its first-match kind."""
+def _ids(col: str, parsed: bool) -> Column:
+    return F.col(col) if parsed else id_list(col)
+
+
+def category_mentions(parsed: bool = False) -> Column:
+    """The category ids an action mentions under its first-match kind.
+
+    ``parsed`` says the id lists are already ``array<bigint>`` (the typed
+    action table) rather than comma-joined text.
+    """
     return (F.when(is_category_click(), F.array(F.col("click_category_id")))
-            .when(F.col("order_category_ids").isNotNull(), id_list("order_category_ids"))
-            .when(F.col("pay_category_ids").isNotNull(), id_list("pay_category_ids")))
+            .when(F.col("order_category_ids").isNotNull(), _ids("order_category_ids", parsed))
+            .when(F.col("pay_category_ids").isNotNull(), _ids("pay_category_ids", parsed)))
 
 
 def product_kind() -> Column:
@@ -42,11 +50,11 @@ def product_kind() -> Column:
             .when(F.col("pay_product_ids").isNotNull(), F.lit("pay")))
 
 
-def product_mentions() -> Column:
+def product_mentions(parsed: bool = False) -> Column:
     """The product ids an action mentions under its first-match kind."""
     return (F.when(is_product_click(), F.array(F.col("click_product_id")))
-            .when(F.col("order_product_ids").isNotNull(), id_list("order_product_ids"))
-            .when(F.col("pay_product_ids").isNotNull(), id_list("pay_product_ids")))
+            .when(F.col("order_product_ids").isNotNull(), _ids("order_product_ids", parsed))
+            .when(F.col("pay_product_ids").isNotNull(), _ids("pay_product_ids", parsed)))
 
 
 def action_kind() -> Column:

@@ -75,3 +75,18 @@ def test_filter_conditions_on_one_profile_row(spark):
     assert [r.action_id for r in got.collect()] == [1]
     everything = filter_conditions(actions, users)
     assert everything.count() == 4
+
+
+def test_reports_run_on_the_typed_action_table(spark, data_dir):
+    import os
+
+    from clickmart.operators import categories, funnel
+    from clickmart.plans import actions_jobs, session_jobs, warehouse_jobs
+    root = os.path.join(data_dir, "sf0.01")
+    typed = warehouse_jobs.ingest_user_actions(spark, root, table="typed_actions_for_reports")
+    assert sorted(categories.category_totals(typed).collect()) == \
+        sorted(actions_jobs.category_totals(spark, root).collect())
+    assert sorted(categories.product_conversion(typed).collect()) == \
+        sorted(actions_jobs.product_conversion(spark, root).collect())
+    assert sorted(funnel.page_conversion(typed).collect()) == \
+        sorted(session_jobs.page_conversion(spark, root, min_age=None).drop("task_id").collect())
