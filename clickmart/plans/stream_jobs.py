@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators import ads
-from clickmart.session import table_path, work_folder
+from clickmart.operators.common import estimated_bytes
+from clickmart.session import partitions_for, shuffle_partitions, table_path, work_folder
 from clickmart.sources import sinks
 from clickmart.sources.tables import read_table
 from clickmart.streaming import ad_streams as st
@@ -24,10 +25,17 @@ def _feed(root: str) -> str:
     return table_path(root, "ad_click_log")
 
 
+def _sized(spark: SparkSession, root: str):
+    """Shuffle and state partitions sized to the feed for a run to completion."""
+    return shuffle_partitions(spark, partitions_for(spark, estimated_bytes(read_table(spark, root, "ad_click_log"))))
+
+
 def ad_click_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed into a day-partitioned click table (and a rejects table)."""
     base = work_folder(spark, "ad_click_ingest")
-    finish(*st.ingest_clicks(spark, _feed(root), base, f"{base}/_checkpoints", AVAILABLE_NOW, max_files_per_trigger))
+    with _sized(spark, root):
+        finish(*st.ingest_clicks(spark, _feed(root), base, f"{base}/_checkpoints", AVAILABLE_NOW,
+                                 max_files_per_trigger))
     return spark.read.parquet(f"{base}/clicks").select("offset_id", "event_time", "day", "area", "city_name",
                                                        "user_id", "ad_id")
 
@@ -35,14 +43,16 @@ def ad_click_ingest(spark: SparkSession, root: str, max_files_per_trigger: int |
 def ad_click_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running all-time clicks per ad."""
     base = work_folder(spark, "ad_click_totals")
-    finish(st.ad_totals_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", AVAILABLE_NOW))
+    with _sized(spark, root):
+        finish(st.ad_totals_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", AVAILABLE_NOW))
     return sinks.read_keyed(spark, f"{base}/table", "ad_id bigint, click_count bigint")
 
 
 def user_ad_daily_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running clicks per day, user and ad."""
     base = work_folder(spark, "user_ad_daily_counts")
-    finish(st.user_ad_daily_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", AVAILABLE_NOW))
+    with _sized(spark, root):
+        finish(st.user_ad_daily_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", AVAILABLE_NOW))
     return sinks.read_keyed(spark, f"{base}/table",
                             "day date, user_id bigint, ad_id bigint, click_count bigint")
 
@@ -50,7 +60,8 @@ def user_ad_daily_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 def daily_area_city_ad_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running clicks per day, area, city and ad."""
     base = work_folder(spark, "daily_area_city_ad_counts")
-    finish(st.daily_geo_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", AVAILABLE_NOW))
+    with _sized(spark, root):
+        finish(st.daily_geo_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", AVAILABLE_NOW))
     return sinks.read_keyed(spark, f"{base}/table",
                             "day date, area string, city_name string, ad_id bigint, click_count bigint")
 
@@ -58,8 +69,9 @@ def daily_area_city_ad_counts_stream(spark: SparkSession, root: str) -> DataFram
 def watermarked_daily_geo_counts_stream(spark: SparkSession, root: str, delay: str = "2 hours") -> DataFrame:
     """Daily area-city-ad counts with bounded state and a lateness limit."""
     base = work_folder(spark, "watermarked_geo_counts")
-    finish(st.watermarked_geo_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", delay,
-                                     AVAILABLE_NOW))
+    with _sized(spark, root):
+        finish(st.watermarked_geo_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", delay,
+                                         AVAILABLE_NOW))
     return sinks.read_keyed(spark, f"{base}/table",
                             "day date, area string, city_name string, ad_id bigint, click_count bigint")
 
@@ -67,31 +79,35 @@ def watermarked_daily_geo_counts_stream(spark: SparkSession, root: str, delay: s
 def daily_area_top3_ads_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per day and area, the three most clicked ads as JSON, kept current."""
     base = work_folder(spark, "daily_area_top3_ads")
-    finish(st.daily_top3_stream(spark, _feed(root), f"{base}/table", f"{base}/counts", f"{base}/_checkpoint",
-                                3, AVAILABLE_NOW))
+    with _sized(spark, root):
+        finish(st.daily_top3_stream(spark, _feed(root), f"{base}/table", f"{base}/counts", f"{base}/_checkpoint",
+                                    3, AVAILABLE_NOW))
     return sinks.read_keyed(spark, f"{base}/table", "day date, area string, ads_json string")
 
 
 def batch_area_top2_ads_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per micro-batch, the two most clicked ads of each area within that batch."""
     base = work_folder(spark, "batch_area_top2_ads")
-    finish(st.batch_top2_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", 2, AVAILABLE_NOW,
-                                max_files_per_trigger))
+    with _sized(spark, root):
+        finish(st.batch_top2_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", 2, AVAILABLE_NOW,
+                                    max_files_per_trigger))
     return sinks.read_keyed(spark, f"{base}/table", "batch_id bigint, area string, ads_json string")
 
 
 def last_hour_ad_trend_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per ad, clicks per minute over the last hour, replaced each batch."""
     base = work_folder(spark, "last_hour_ad_trend")
-    finish(st.last_hour_trend_stream(spark, _feed(root), f"{base}/table", f"{base}/minutes",
-                                     f"{base}/_checkpoint", 60, AVAILABLE_NOW))
+    with _sized(spark, root):
+        finish(st.last_hour_trend_stream(spark, _feed(root), f"{base}/table", f"{base}/minutes",
+                                         f"{base}/_checkpoint", 60, AVAILABLE_NOW))
     return sinks.read_keyed(spark, f"{base}/table", "ad_id bigint, minutes_json string")
 
 
 def ad_click_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     """The first record of each distinct click line."""
     base = work_folder(spark, "ad_click_dedup")
-    finish(st.dedup_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", AVAILABLE_NOW))
+    with _sized(spark, root):
+        finish(st.dedup_stream(spark, _feed(root), f"{base}/table", f"{base}/_checkpoint", AVAILABLE_NOW))
     firsts = sinks.read_keyed(spark, f"{base}/table",
                               "day date, f0 string, f1 string, f2 string, f3 string, f4 string, offset_id bigint")
     return st.typed_dedup(firsts)
@@ -100,8 +116,9 @@ def ad_click_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_ads_stream(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
     """Ads with at least one percent of all clicks, kept current."""
     base = work_folder(spark, "top_ads")
-    finish(st.top_ads_stream(spark, _feed(root), f"{base}/table", f"{base}/totals", f"{base}/_checkpoint",
-                             support, AVAILABLE_NOW))
+    with _sized(spark, root):
+        finish(st.top_ads_stream(spark, _feed(root), f"{base}/table", f"{base}/totals", f"{base}/_checkpoint",
+                                 support, AVAILABLE_NOW))
     return sinks.read_keyed(spark, f"{base}/table", "ad_id bigint, clicks_est double")
 
 
@@ -109,9 +126,10 @@ def blacklist_guard_stream(spark: SparkSession, root: str, threshold: int = 100,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The final blacklist after guarding the whole feed."""
     base = work_folder(spark, "blacklist_guard")
-    finish(guard.guard_stream(spark, _feed(root), read_table(spark, root, "ad_blacklist"), f"{base}/blacklist",
-                              f"{base}/counts", f"{base}/_checkpoint", threshold, AVAILABLE_NOW,
-                              max_files_per_trigger))
+    with _sized(spark, root):
+        finish(guard.guard_stream(spark, _feed(root), read_table(spark, root, "ad_blacklist"), f"{base}/blacklist",
+                                  f"{base}/counts", f"{base}/_checkpoint", threshold, AVAILABLE_NOW,
+                                  max_files_per_trigger))
     return sinks.read_keyed(spark, f"{base}/blacklist", guard.MEMBERS)
 
 
@@ -123,8 +141,9 @@ def guarded_ad_reports_stream(spark: SparkSession, root: str, threshold: int = 1
     trend of accepted clicks next to it.
     """
     base = work_folder(spark, "guarded_ad_reports")
-    finish(guard.guarded_reports_stream(spark, _feed(root), read_table(spark, root, "ad_blacklist"), base,
-                                        f"{base}/_checkpoint", threshold, 60, AVAILABLE_NOW, max_files_per_trigger))
+    with _sized(spark, root):
+        finish(guard.guarded_reports_stream(spark, _feed(root), read_table(spark, root, "ad_blacklist"), base,
+                                            f"{base}/_checkpoint", threshold, 60, AVAILABLE_NOW, max_files_per_trigger))
     return sinks.read_keyed(spark, f"{base}/geo_counts",
                             "day date, area string, city_name string, ad_id bigint, click_count bigint")
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +72,32 @@ def work_folder(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under a folder of Parquet tables."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
+
+
+# Input bytes aimed for per shuffle (and state store) partition.
+BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+
+def partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """Shuffle partitions for an input of ``input_bytes``: one per
+    ``BYTES_PER_PARTITION``, at least the cluster's parallelism and at most
+    the session's own setting."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / BYTES_PER_PARTITION))
+    return max(1, min(configured, wanted))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    A streaming query fixes its state partitions from this setting when it
+    first starts, and adaptive execution does not coalesce them, so a run
+    over a small feed should not inherit a setting sized for large ones.
+    """
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -90,3 +90,13 @@ def test_reports_run_on_the_typed_action_table(spark, data_dir):
         sorted(actions_jobs.product_conversion(spark, root).collect())
     assert sorted(funnel.page_conversion(typed).collect()) == \
         sorted(session_jobs.page_conversion(spark, root, min_age=None).drop("task_id").collect())
+
+
+def test_partition_sizing_stays_within_the_session_setting(spark):
+    from clickmart.session import partitions_for, shuffle_partitions
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(spark, 0) == min(configured, spark.sparkContext.defaultParallelism)
+    assert partitions_for(spark, 10 ** 15) == configured
+    with shuffle_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == configured
