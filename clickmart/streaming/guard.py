@@ -96,7 +96,7 @@ def guarded_reports_stream(spark: SparkSession, feed: str, blacklist: DataFrame,
     def handler(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         batch.persist()
-        accepted = with_day(guard_batch(batch, version, f"{out}/blacklist", f"{out}/user_counts", threshold))
+        accepted = with_day(guard_batch(batch, version, f"{out}/blacklist", f"{out}/user_counts", threshold)).persist()
         geo_delta = accepted.groupBy(*GEO_KEYS).agg(F.count(F.lit(1)).alias("click_count"))
         geo = sinks.add_counts(geo_delta, f"{out}/geo_counts", GEO_KEYS, version, partition_by="day")
         touched = geo.select("day", "area").distinct()
@@ -117,6 +117,7 @@ def guarded_reports_stream(spark: SparkSession, feed: str, blacklist: DataFrame,
             recent = sinks.upsert_by_key(merged, f"{out}/minutes", ["ad_id", "minute"], version,
                                          where=F.col("minute") > cutoff)
             sinks.replace_keyed(ads.minute_counts_json(recent, newest, minutes), f"{out}/trend", version)
+        accepted.unpersist()
         batch.unpersist()
 
     return start_foreach_batch(clicks, handler, checkpoint, trigger)
