@@ -100,3 +100,15 @@ def test_partition_sizing_stays_within_the_session_setting(spark):
     with shuffle_partitions(spark, 3):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) == configured
+
+
+def test_blacklist_merge_repeated_changes_nothing(spark, data_dir, scratch):
+    import os
+    import time
+
+    from clickmart.plans import ad_jobs
+    root = os.path.join(data_dir, "sf0.01")
+    table = os.path.join(scratch, f"blacklist_{time.time_ns()}")
+    first = sorted(r.user_id for r in ad_jobs.blacklist_merge(spark, root, table_path=table, version=1).collect())
+    again = sorted(r.user_id for r in ad_jobs.blacklist_merge(spark, root, table_path=table, version=2).collect())
+    assert first == again and len(first) == len(set(first))
