@@ -187,6 +187,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """``docs`` without near-duplicates: of each group the text with the smallest
+    doc_id stays, and one row of it.  Rows with a null doc_id all stay."""
+    found = stored(near_duplicates(docs, percent), "groups")
+    counts = found.groupBy("doc_id").agg(F.count("*").alias("n")).filter("doc_id is not null and n > 1")
+    kept = docs.join(found.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    if counts.isEmpty():
+        return kept
+    return kept.filter("doc_id is null").union(kept.filter("doc_id is not null").dropDuplicates(["doc_id"]))
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near-duplicates and whether it is the one to keep."""
     return near_duplicates(read_table(spark, folder, "documents")).withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -14,6 +14,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,6 +164,19 @@ def text_toxicity(docs: DataFrame, labels: DataFrame, train_rows: int = 4000, tr
     return score_texts(docs, ToxicityGrammar(*labelled_sample(docs, labels, "toxic", train_rows, train_chars)).score)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, cut: float = 0.7, train_rows: int = 4000, train_chars: int = 50_000) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below ``cut``."""
+    model = ToxicityGrammar(*labelled_sample(docs, labels, "toxic", train_rows, train_chars))
+    at = docs.columns.index("text")
+
+    def run(batches):
+        for b in batches:
+            texts = b.column(at).cast("string").fill_null("").to_pylist()
+            yield b.filter(pa.array(model.score(texts) < cut)) if texts else b
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; one fold in three is held out of training."""
     labels = read_table(spark, folder, "labels").filter(fold("doc_id", 3) != 1)
