@@ -26,6 +26,7 @@ SHINGLE_WORDS = 5
 BINS = 128
 BINS_PER_BAND = 4  # 32 bands: of pairs at 0.75, one in 200,000 shares none
 BLOCK_SHINGLES = 1_000_000
+FILTER_BITS = 1 << 27
 
 
 def sketch(sets: np.ndarray, starts: np.ndarray, bins: int = BINS) -> np.ndarray:
@@ -68,11 +69,31 @@ def _profiles(batches):
                                   names=["doc_id", "n", "name1", "name2", "bands"])
 
 
-def _set_bytes(batches):
-    for b in batches:
-        for first, last, sets, starts in _shingles(b.column(1)):
-            data = [sets[starts[k]:starts[k + 1]].tobytes() for k in range(last - first)]
-            yield pa.record_batch([b.column(0).slice(first, last - first), pa.array(data, pa.binary())], names=["doc_id", "shingles"])
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bitmap of FILTER_BITS bits with a hash of every id set; its size is fixed."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    found = ids.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(doc_id), {FILTER_BITS}) & 63 AS INT))")).alias("bits")).toArrow()
+    marks = np.zeros(FILTER_BITS // 64, np.int64)
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return marks.view(np.uint64)
+
+
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``ids``, and of few others.  The bitmap
+    keeps most other texts from being cut up, and no text is shuffled."""
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(ids))
+
+    def run(batches):
+        for b in batches:
+            place = b.column(2).to_numpy()
+            hit = marks.value[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)
+            b = b.filter(pa.array(hit.astype(bool)))
+            for first, last, sets, starts in _shingles(b.column(1)):
+                data = [sets[starts[k]:starts[k + 1]].tobytes() for k in range(last - first)]
+                yield pa.record_batch([b.column(0).slice(first, last - first), pa.array(data, pa.binary())], names=["doc_id", "shingles"])
+
+    return (id_and_text(docs).withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
+            .mapInArrow(run, "doc_id long, shingles binary"))
 
 
 class _Groups:
@@ -148,8 +169,7 @@ def _links(docs: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
     centres = cut.select("hub", F.col("hub").alias("doc_id"), "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     places = (family.filter("hub <> doc_id").select("hub", "doc_id", "blocks", "block").union(centres)
               .withColumn("visits", F.lit(False)))
-    texts = id_and_text(docs).join(family.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(_set_bytes, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "sets")
+    sets = stored(_sets_of(docs, family.select("doc_id")), "sets")
 
     def compared(where: DataFrame, *keys: str) -> DataFrame:
         return (where.join(sets, "doc_id").groupBy("hub", "block", *keys)
