@@ -30,13 +30,28 @@ def jobs() -> dict:
     return found
 
 
+LISTS = {"city_ids", "professionals"}
+
+
+def parameter(job, name: str, text: str):
+    """A parameter as the job expects it: texts stay as typed, lists are split at commas."""
+    if text.lower() in ("none", "null"):
+        return None
+    if name in LISTS:
+        return [part.strip() for part in text.split(",") if part.strip()]
+    known = inspect.signature(job).parameters.get(name)
+    if known is not None and "str" in str(known.annotation):
+        return text
+    return _value(text)
+
+
 def _value(text: str):
     for cast in (int, float):
         try:
             return cast(text)
         except ValueError:
             pass
-    return None if text.lower() in ("none", "null") else text
+    return text
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -52,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     params = {}
     for item in args.param:
         key, _, value = item.partition("=")
-        params[key.strip()] = _value(value.strip())
+        params[key.strip()] = parameter(registry[args.job], key.strip(), value.strip())
     spark = build_session(f"clickmart-{args.job}", master=args.master)
     result = registry[args.job](spark, args.root, **params)
     if args.out:

@@ -120,8 +120,7 @@ def category_top10_report(spark: SparkSession, root: str, task_id: str = "1", st
                           min_age=30, max_age=None, report_path: str | None = None) -> DataFrame:
     """Category top-ten report: computed, appended in one commit, read back."""
     path = report_path or work_folder(spark, "category_top10")
-    append_report(category_top10(spark, root, task_id, start_date, end_date, min_age, max_age), path)
-    return spark.read.parquet(path).where(F.col("task_id") == str(task_id))
+    return append_report(category_top10(spark, root, task_id, start_date, end_date, min_age, max_age), path)
 
 
 def category_top10_with_conditions(spark: SparkSession, root: str, task_id: str = "1", start_date=None,

@@ -9,7 +9,7 @@ from clickmart.operators.abuse_model import score_abusers
 from clickmart.session import work_folder
 from clickmart.sources.feed import parse_ad_clicks as parse
 from clickmart.sources.feed import with_day
-from clickmart.sources.sinks import add_members, read_keyed
+from clickmart.sources.sinks import merge_members
 from clickmart.sources.tables import read_table
 
 
@@ -42,20 +42,18 @@ def drop_blacklisted_clicks(spark: SparkSession, root: str) -> DataFrame:
     return ads.drop_blacklisted(_clicks(spark, root), read_table(spark, root, "ad_blacklist"))
 
 
-def blacklist_merge(spark: SparkSession, root: str, threshold: int = 100, table_path: str | None = None,
-                    version: int = 1) -> DataFrame:
+def blacklist_merge(spark: SparkSession, root: str, threshold: int = 100, table_path: str | None = None) -> DataFrame:
     """Merge newly flagged users into the durable blacklist table and read it back.
 
-    The table starts from the existing blacklist when it has no version yet.
-    Merging the same members again under the same version rewrites the same set.
+    Everybody on the existing blacklist is merged too, also users added to it
+    since the last merge.  Nobody is ever removed, and merging again what is
+    there changes nothing.  A guard stream on the table sees new members in its
+    next batch.
     """
     spark_path = table_path or work_folder(spark, "ad_blacklist")
     existing = ads.blacklisted_users(read_table(spark, root, "ad_blacklist"))
-    current = read_keyed(spark, spark_path, existing.schema)
-    if current.isEmpty():
-        add_members(existing, spark_path, "user_id", 0)
-    new = ads.abusive_users(_clicks(spark, root), threshold)
-    return add_members(new, spark_path, "user_id", version)
+    new = ads.abusive_users(_clicks(spark, root), threshold).select("user_id")
+    return merge_members(existing.unionByName(new), spark_path, "user_id")
 
 
 def daily_area_top3_ads(spark: SparkSession, root: str) -> DataFrame:

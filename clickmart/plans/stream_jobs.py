@@ -130,17 +130,18 @@ def blacklist_guard_stream(spark: SparkSession, root: str, threshold: int = 100,
         finish(guard.guard_stream(spark, _feed(root), read_table(spark, root, "ad_blacklist"), f"{base}/blacklist",
                                   f"{base}/counts", f"{base}/_checkpoint", threshold, AVAILABLE_NOW,
                                   max_files_per_trigger))
-    return sinks.read_keyed(spark, f"{base}/blacklist", guard.MEMBERS)
+    return sinks.read_members(spark, f"{base}/blacklist", guard.MEMBERS)
 
 
 def guarded_ad_reports_stream(spark: SparkSession, root: str, threshold: int = 100,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, out: str | None = None) -> DataFrame:
     """Daily area-city-ad counts of accepted clicks after the blacklist guard.
 
     The same run also publishes the daily area top three and the last-hour
-    trend of accepted clicks next to it.
+    trend of accepted clicks.  All three are keyed tables in the folder
+    ``out``: ``geo_counts``, ``area_top3`` and ``trend``.
     """
-    base = work_folder(spark, "guarded_ad_reports")
+    base = out or work_folder(spark, "guarded_ad_reports")
     with _sized(spark, root):
         finish(guard.guarded_reports_stream(spark, _feed(root), read_table(spark, root, "ad_blacklist"), base,
                                             f"{base}/_checkpoint", threshold, 60, AVAILABLE_NOW, max_files_per_trigger))

@@ -27,15 +27,16 @@ def replace_table(df: DataFrame, name: str, location: str, partition_by: list[st
     """Drop warehouse table ``name`` if present and write ``df`` in its place.
 
     The table is external: its files go to a new folder under ``location``,
-    and dropping the earlier definition leaves earlier files untouched.  An
-    existing managed table is refused, since dropping it would delete its
-    data.  Returns the new folder.
+    and dropping the earlier definition leaves earlier files untouched.  A
+    managed table would lose its data when dropped, so it is renamed instead,
+    to its name with ``_replaced_`` and a unique ending.  Returns the new folder.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
-            raise ValueError(f"{name} is a managed table; drop or rename it before replacing it here")
-        spark.sql(f"DROP TABLE {name}")
+            spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:12]}")
+        else:
+            spark.sql(f"DROP TABLE {name}")
     folder = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists").format("parquet").option("path", folder)
     if partition_by:
@@ -45,17 +46,20 @@ def replace_table(df: DataFrame, name: str, location: str, partition_by: list[st
 
 
 def append_report(df: DataFrame, path: str | None = None, *, jdbc_url: str | None = None,
-                  table: str | None = None, properties: dict | None = None) -> None:
-    """Append report rows in one commit.
+                  table: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Append report rows in one commit and return the rows appended.
 
-    Report results are small (a top-k), so they are gathered into a single
-    task: one file, or one JDBC transaction.
+    Report results are small (a top-k), so their rows are gathered into a
+    single task: one file, or one JDBC transaction.  In a file table each call
+    adds a ``run=`` folder, which readers of the whole table see as a column.
     """
-    one = df.coalesce(1)
+    one = df.repartition(1)
     if jdbc_url:
         one.write.jdbc(jdbc_url, table, mode="append", properties=properties or {})
-    else:
-        one.write.mode("append").parquet(path)
+        return df
+    run = f"{path}/run={uuid.uuid4().hex[:12]}"
+    one.write.mode("errorifexists").parquet(run)
+    return df.sparkSession.read.schema(df.schema).parquet(run)
 
 
 def reload_report(df: DataFrame, path: str | None = None, *, jdbc_url: str | None = None,
@@ -68,7 +72,7 @@ def reload_report(df: DataFrame, path: str | None = None, *, jdbc_url: str | Non
     recreated.  A file table gets a new committed version (read it with
     :func:`read_keyed`); earlier versions stay on disk.
     """
-    one = df.coalesce(1)
+    one = df.repartition(1)
     if jdbc_url:
         props = dict(properties or {})
         if keep_definition:
@@ -223,6 +227,22 @@ def add_members(new: DataFrame, path: str, key: str, version: int) -> DataFrame:
     return spark.read.schema(new.select(key).schema).parquet(_write_version(merged, path, version))
 
 
+def read_members(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """All members of a durable set: those a stream added in versions older than
+    ``before``, and those merged from outside, which count at once."""
+    return read_keyed(spark, path, schema, before).unionByName(read_keyed(spark, f"{path}/merged", schema)).distinct()
+
+
+def merge_members(new: DataFrame, path: str, key: str) -> DataFrame:
+    """Merge ids into a durable set from outside its stream; returns all members.
+
+    Such merges are numbered on their own, each above the newest, so none of
+    them and no batch of a stream can hide another's members."""
+    spark, newest = new.sparkSession, max((v for v, _ in _version_dirs(new.sparkSession, f"{path}/merged")), default=0)
+    add_members(new, f"{path}/merged", key, newest + 1)
+    return read_members(spark, path, new.select(key).schema)
+
+
 def replace_keyed(rows: DataFrame, path: str, version: int) -> DataFrame:
     """Publish ``rows`` as the whole new content of a keyed table."""
     return rows.sparkSession.read.schema(rows.schema).parquet(_write_version(rows, path, version))

@@ -77,13 +77,17 @@ def daily_geo_stream(spark: SparkSession, feed: str, table: str, checkpoint: str
 def watermarked_geo_stream(spark: SparkSession, feed: str, table: str, checkpoint: str, delay: str = "2 hours",
                            trigger: str | None = "10 seconds",
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Daily (area, city, ad) counts with bounded state.
+    """Daily (area, city, ad) counts with bounded state and a lateness limit.
 
+    A click that arrives more than ``delay`` after it happened isn't counted,
+    also on a day that is still open.
     Day windows close once the watermark (newest click time minus ``delay``)
     passes their end; their state is dropped and later clicks for them are
     ignored.
     """
-    clicks = _clicks(spark, feed, max_files_per_trigger).withWatermark("event_time", delay)
+    clicks = parse_ad_clicks(read_feed_stream(spark, feed, max_files_per_trigger), "arrival_time")[0]
+    in_time = F.col("arrival_time") <= F.col("event_time") + F.expr(f"INTERVAL {delay}")
+    clicks = clicks.where(F.coalesce(in_time, F.lit(True))).withWatermark("event_time", delay)
     counts = (clicks.groupBy(F.window("event_time", "1 day"), "area", "city_name", "ad_id")
               .agg(F.count(F.lit(1)).alias("click_count"))
               .select(utc_day(F.col("window.start")).alias("day"), "area", "city_name", "ad_id", "click_count"))
@@ -131,8 +135,9 @@ def batch_top2_stream(spark: SparkSession, feed: str, table: str, checkpoint: st
         pairs = F.sort_array(F.collect_list(F.struct("_pos", F.col("ad_id").alias("k"),
                                                      F.col("click_count").alias("n"))))
         rows = (top.groupBy("area").agg(pairs_json(pairs).alias("ads_json"))
-                .select(F.lit(batch_id).cast("long").alias("batch_id"), "area", "ads_json"))
+                .select(F.lit(batch_id).cast("long").alias("batch_id"), "area", "ads_json")).persist()
         sinks.upsert_by_key(rows, table, ["batch_id", "area"], batch_id + 1, partition_by="batch_id")
+        rows.unpersist()
 
     return start_foreach_batch(clicks, handler, checkpoint, trigger)
 
@@ -207,8 +212,10 @@ def top_ads_stream(spark: SparkSession, feed: str, table: str, totals_table: str
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        batch.persist()
         merged = sinks.upsert_by_key(batch, totals_table, ["ad_id"], version).persist()
         sinks.replace_keyed(ads.heavy_hitters(merged, support), table, version)
         merged.unpersist()
+        batch.unpersist()
 
     return start_foreach_batch(totals, handler, checkpoint, trigger, output_mode="update")

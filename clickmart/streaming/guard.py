@@ -51,17 +51,18 @@ def guard_batch(batch: DataFrame, version: int, blacklist_table: str, counts_tab
     someone is newly flagged.
     """
     spark = batch.sparkSession
-    listed = sinks.read_keyed(spark, blacklist_table, MEMBERS, before=version)
+    listed = sinks.read_members(spark, blacklist_table, MEMBERS, before=version)
     users = batch.select("user_id").distinct().persist()
-    probe = F.broadcast(users) if users.count() <= BATCH_USERS_BROADCAST_LIMIT else users
-    hits = listed.join(probe, "user_id", "left_semi")
-    accepted = batch.join(F.broadcast(hits), "user_id", "left_anti").select(*batch.columns)
-    deltas = ads.user_ad_daily_counts(accepted)
+    small = users.count() <= BATCH_USERS_BROADCAST_LIMIT
+    hits = listed.join(F.broadcast(users) if small else users, "user_id", "left_semi")
+    accepted = batch.join(F.broadcast(hits) if small else hits, "user_id", "left_anti").select(*batch.columns)
+    deltas = ads.user_ad_daily_counts(accepted).persist()
     changed = sinks.add_counts(deltas, counts_table, COUNT_KEYS, version, partition_by="day")
     flagged = changed.where(F.col("click_count") >= threshold).select("user_id").distinct().persist()
     if not flagged.isEmpty():
         sinks.add_members(flagged, blacklist_table, "user_id", version)
     flagged.unpersist()
+    deltas.unpersist()
     users.unpersist()
     return accepted
 

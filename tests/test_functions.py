@@ -109,6 +109,6 @@ def test_blacklist_merge_repeated_changes_nothing(spark, data_dir, scratch):
     from clickmart.plans import ad_jobs
     root = os.path.join(data_dir, "sf0.01")
     table = os.path.join(scratch, f"blacklist_{time.time_ns()}")
-    first = sorted(r.user_id for r in ad_jobs.blacklist_merge(spark, root, table_path=table, version=1).collect())
-    again = sorted(r.user_id for r in ad_jobs.blacklist_merge(spark, root, table_path=table, version=2).collect())
+    first = sorted(r.user_id for r in ad_jobs.blacklist_merge(spark, root, table_path=table).collect())
+    again = sorted(r.user_id for r in ad_jobs.blacklist_merge(spark, root, table_path=table).collect())
     assert first == again and len(first) == len(set(first))
