@@ -11,7 +11,6 @@ calibrated sum over its matched clauses.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -86,26 +85,41 @@ def insult_stems(texts: list[str], labels: np.ndarray, least_share: float = 0.00
     of one text copied many times gain none.  A stem is as long as it can be
     without losing support.  It needs ``least_share`` of the toxic texts as
     support, and ``least_odds`` times the support that other texts give it."""
-    words = [_WORD.findall(t.lower()) for t in texts]
-    clean, toxic = ({pair for w, y in zip(words, labels, strict=True) if y == side for pair in zip(["", *w], w, strict=False)}
-                    for side in (0, 1))
+    number: dict[str, int] = {}
+    sides: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
+    for text, y in zip(texts, labels, strict=True):
+        ids = np.array([number.setdefault(w, len(number)) for w in _WORD.findall(text.lower())], np.int64)
+        sides[int(y)].append(np.unique((np.concatenate([[-1], ids[:-1]]) + 1 << 32 | ids)[:len(ids)]))
+    clean, toxic = (np.unique(np.concatenate(s)) for s in sides)
+    words, mask = list(number), (1 << 32) - 1
+    alive, found = np.unique(toxic & mask), {}
     least = max(4, least_share * labels.sum())
-    alive, found = None, {}
     for n in range(3, 13):
-        pairs = {(before, w[:n]) for before, w in toxic if len(w) >= n and (alive is None or w[:n - 1] in alive)}
-        count = Counter(p for _, p in pairs)
-        alive = {p for p, c in count.items() if c >= least}
-        if not alive:
+        # every word that is left by its first n letters, then the support of each such beginning
+        stems: dict[str, int] = {}
+        stem_of = np.full(len(words), -1)
+        for w in alive.tolist():
+            if len(words[w]) >= n:
+                stem_of[w] = stems.setdefault(words[w][:n], len(stems))
+        if not stems:
             break
-        other = Counter(p for _, p in {(before, w[:n]) for before, w in clean if w[:n] in alive})
-        for p in alive:
-            if (count[p] + 0.5) / (len(toxic) + 1) < least_odds * (other[p] + 0.5) / (len(clean) + 1):
+        for w, word in enumerate(words):
+            stem_of[w] = stems.get(word[:n], -1) if len(word) >= n else -1
+
+        def support(pairs, stem_of=stem_of, size=len(stems)):
+            stem = stem_of[pairs & mask]
+            return np.bincount(np.unique((pairs >> 32)[stem >= 0] * size + stem[stem >= 0]) % size, minlength=size)
+
+        count, other = support(toxic), support(clean)
+        alive = alive[(stem_of[alive] >= 0) & (count[stem_of[alive]] >= least)]
+        for p, k in stems.items():
+            if count[k] < least or (count[k] + 0.5) / (len(toxic) + 1) < least_odds * (other[k] + 0.5) / (len(clean) + 1):
                 continue
-            if p[:-1] in found and count[p] >= 0.97 * found[p[:-1]]:
+            if p[:-1] in found and count[k] >= 0.97 * found[p[:-1]]:
                 del found[p[:-1]]
-            elif any(p[:k] in found for k in range(3, n)):
+            elif any(p[:j] in found for j in range(3, n)):
                 continue
-            found[p] = count[p]
+            found[p] = count[k]
     return sorted(found)
 
 
