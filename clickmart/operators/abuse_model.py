@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.timeparts import utc_hour_of_day
+from clickmart.session import checkpoint_root
 from clickmart.sources.feed import with_day
 
 FEATURES = ["clicks", "active_days", "distinct_ads", "distinct_cities", "max_day_ad_clicks", "clicks_per_day",
@@ -63,6 +64,9 @@ def score_abusers(clicks: DataFrame, blacklist: DataFrame, test_percent: int = 2
     data = (user_click_features(clicks).join(labels, "user_id", "left")
             .withColumn("label", F.coalesce("label", F.lit(0.0)))
             .withColumn("split", F.when(holdout("user_id", test_percent), "test").otherwise("train")))
+    # One row per user, read by every fitting step: written once, not recomputed from the clicks.
+    checkpoint_root(clicks.sparkSession)
+    data = data.checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

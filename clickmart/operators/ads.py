@@ -129,9 +129,10 @@ def daily_area_active_users(clicks: DataFrame) -> DataFrame:
 def blacklisted_click_share(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Per click day, the share of clicks made by blacklisted users."""
     flagged = blacklisted_users(blacklist).withColumn("_blocked", F.lit(True))
-    joined = with_day(clicks).join(flagged, "user_id", "left")
-    out = joined.groupBy("day").agg(F.count(F.lit(1)).alias("clicks"),
-                                    F.count_if(F.col("_blocked").isNotNull()).alias("blocked_clicks"))
+    per_user = with_day(clicks).groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    blocked = F.when(F.col("_blocked"), F.col("n")).otherwise(0)
+    out = (per_user.join(flagged, "user_id", "left").groupBy("day")
+           .agg(F.sum("n").alias("clicks"), F.sum(blocked).alias("blocked_clicks")))
     return out.withColumn("share", F.col("blocked_clicks") / F.col("clicks"))
 
 

@@ -150,18 +150,18 @@ def guarded_ad_reports_stream(spark: SparkSession, root: str, threshold: int = 1
 
 
 def ad_count_upsert(earlier: DataFrame, later: DataFrame, table: str) -> DataFrame:
-    """Merge the running counts after ``later`` into a table holding ``earlier``'s counts.
+    """Merge the counts of ``later`` into a table holding ``earlier``'s counts.
 
-    The table gets the earlier slice's counts (version 1); the updates are the
-    counts over both slices of the keys the later slice touches (version 2).
-    Untouched keys keep their count; touched keys take the newest.  The table
-    is partitioned by day, so the merge rewrites only the days it touches.
+    The table gets the earlier slice's counts (version 1), then the later
+    slice's are added to them (version 2); the earlier slice isn't read again.
+    The table is partitioned by day, so the merge rewrites only the days it
+    touches.
     """
     keys = ["day", "area", "city_name", "ad_id"]
-    first = ads.daily_area_city_ad_counts(earlier)
+    first = ads.daily_area_city_ad_counts(earlier).persist()
     sinks.upsert_by_key(first, table, keys, 1, partition_by="day")
-    running = ads.daily_area_city_ad_counts(earlier.unionByName(later))
-    touched = ads.daily_area_city_ad_counts(later).select(*keys)
-    updates = running.join(touched, keys, "left_semi")
-    sinks.upsert_by_key(updates, table, keys, 2, partition_by="day")
+    first.unpersist()
+    added = ads.daily_area_city_ad_counts(later).persist()
+    sinks.add_counts(added, table, keys, 2, partition_by="day")
+    added.unpersist()
     return sinks.read_keyed(earlier.sparkSession, table, first.schema)

@@ -93,8 +93,10 @@ def top_search_keywords(spark: SparkSession, root: str, n: int = 10) -> DataFram
 
 
 def approx_distinct_sessions_per_page(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct sessions and users per page."""
-    return audits.approx_distinct_sessions_per_page(load_actions(spark, root, "page_id", "session_id", "user_id"))
+    """Estimated distinct sessions and users per page.
+
+    Repeated deliveries don't change how many there are, so they stay in."""
+    return audits.approx_distinct_sessions_per_page(read_table(spark, root, "user_visit_action"))
 
 
 def approx_session_length_percentiles(spark: SparkSession, root: str) -> DataFrame:

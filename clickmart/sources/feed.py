@@ -87,6 +87,12 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def open_feed(spark: SparkSession, feed: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``feed`` itself if it is a stream already, such as one from Kafka, else the
+    stream of files in that folder."""
+    return feed if isinstance(feed, DataFrame) else read_feed_stream(spark, feed, max_files_per_trigger)
+
+
 def read_kafka_feed(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
     """The feed from a Kafka topic, shaped like the feed table.
 

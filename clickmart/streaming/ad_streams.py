@@ -4,6 +4,7 @@ Running counts are Structured Streaming aggregations: Spark's state store
 holds them, each micro-batch emits the keys it changed (update mode), and a
 ``foreachBatch`` writer publishes those rows to a versioned keyed table.  The
 version is the batch id, so a replayed batch republishes identical rows.
+The feed is a folder of Parquet files or any stream with the feed's columns.
 """
 
 from __future__ import annotations
@@ -17,22 +18,22 @@ from clickmart.functions.formatting import pairs_json
 from clickmart.functions.timeparts import utc_day
 from clickmart.operators import ads
 from clickmart.sources import sinks
-from clickmart.sources.feed import click_validity, parse_ad_clicks, read_feed_stream, typed_click_columns, with_day
+from clickmart.sources.feed import click_validity, open_feed, parse_ad_clicks, typed_click_columns, with_day
 from clickmart.streaming.runner import AVAILABLE_NOW, start_file_sink, start_foreach_batch
 
 
-def _clicks(spark: SparkSession, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return parse_ad_clicks(read_feed_stream(spark, feed, max_files_per_trigger))[0]
+def _clicks(spark: SparkSession, feed: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    return parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger))[0]
 
 
-def ingest_clicks(spark: SparkSession, feed: str, out: str, checkpoint: str, trigger: str | None = AVAILABLE_NOW,
+def ingest_clicks(spark: SparkSession, feed: str | DataFrame, out: str, checkpoint: str, trigger: str | None = AVAILABLE_NOW,
                   max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Land valid clicks partitioned by day under ``out/clicks`` and rejects under ``out/rejects``.
 
     Two file-sink queries over the same feed, each with its own checkpoint:
     the sink log guarantees a record lands once, also across restarts.
     """
-    log = read_feed_stream(spark, feed, max_files_per_trigger)
+    log = open_feed(spark, feed, max_files_per_trigger)
     clicks, rejects = parse_ad_clicks(log)
     clicks = with_day(clicks).select("offset_id", "event_time", "day", "area", "city_name", "user_id", "ad_id")
     return [
@@ -53,28 +54,28 @@ def _publish_counts(counts: DataFrame, table: str, keys: list[str], checkpoint:
     return start_foreach_batch(counts, handler, checkpoint, trigger, output_mode="update")
 
 
-def ad_totals_stream(spark: SparkSession, feed: str, table: str, checkpoint: str, trigger: str | None = "10 seconds",
+def ad_totals_stream(spark: SparkSession, feed: str | DataFrame, table: str, checkpoint: str, trigger: str | None = "10 seconds",
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """All-time clicks per ad, kept current in a keyed table."""
     return _publish_counts(ads.ad_totals(_clicks(spark, feed, max_files_per_trigger)), table, ["ad_id"],
                            checkpoint, trigger)
 
 
-def user_ad_daily_stream(spark: SparkSession, feed: str, table: str, checkpoint: str,
+def user_ad_daily_stream(spark: SparkSession, feed: str | DataFrame, table: str, checkpoint: str,
                          trigger: str | None = "1 second", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running clicks per (day, user, ad); late clicks count in their own day."""
     counts = ads.user_ad_daily_counts(_clicks(spark, feed, max_files_per_trigger))
     return _publish_counts(counts, table, ["day", "user_id", "ad_id"], checkpoint, trigger)
 
 
-def daily_geo_stream(spark: SparkSession, feed: str, table: str, checkpoint: str, trigger: str | None = "10 seconds",
+def daily_geo_stream(spark: SparkSession, feed: str | DataFrame, table: str, checkpoint: str, trigger: str | None = "10 seconds",
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running clicks per (day, area, city, ad); keys are never evicted."""
     counts = ads.daily_area_city_ad_counts(_clicks(spark, feed, max_files_per_trigger))
     return _publish_counts(counts, table, ["day", "area", "city_name", "ad_id"], checkpoint, trigger)
 
 
-def watermarked_geo_stream(spark: SparkSession, feed: str, table: str, checkpoint: str, delay: str = "2 hours",
+def watermarked_geo_stream(spark: SparkSession, feed: str | DataFrame, table: str, checkpoint: str, delay: str = "2 hours",
                            trigger: str | None = "10 seconds",
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Daily (area, city, ad) counts with bounded state and a lateness limit.
@@ -85,7 +86,7 @@ def watermarked_geo_stream(spark: SparkSession, feed: str, table: str, checkpoin
     passes their end; their state is dropped and later clicks for them are
     ignored.
     """
-    clicks = parse_ad_clicks(read_feed_stream(spark, feed, max_files_per_trigger), "arrival_time")[0]
+    clicks = parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger), "arrival_time")[0]
     in_time = F.col("arrival_time") <= F.col("event_time") + F.expr(f"INTERVAL {delay}")
     clicks = clicks.where(F.coalesce(in_time, F.lit(True))).withWatermark("event_time", delay)
     counts = (clicks.groupBy(F.window("event_time", "1 day"), "area", "city_name", "ad_id")
@@ -94,7 +95,7 @@ def watermarked_geo_stream(spark: SparkSession, feed: str, table: str, checkpoin
     return _publish_counts(counts, table, ["day", "area", "city_name", "ad_id"], checkpoint, trigger)
 
 
-def daily_top3_stream(spark: SparkSession, feed: str, table: str, counts_table: str, checkpoint: str, n: int = 3,
+def daily_top3_stream(spark: SparkSession, feed: str | DataFrame, table: str, counts_table: str, checkpoint: str, n: int = 3,
                       trigger: str | None = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per (day, area), the ``n`` most clicked ads as JSON, re-ranked over merged counts.
 
@@ -117,7 +118,7 @@ def daily_top3_stream(spark: SparkSession, feed: str, table: str, counts_table:
     return start_foreach_batch(counts, handler, checkpoint, trigger, output_mode="update")
 
 
-def batch_top2_stream(spark: SparkSession, feed: str, table: str, checkpoint: str, n: int = 2,
+def batch_top2_stream(spark: SparkSession, feed: str | DataFrame, table: str, checkpoint: str, n: int = 2,
                       trigger: str | None = "50 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per micro-batch alone, the ``n`` most clicked ads of each area.
 
@@ -146,7 +147,7 @@ MINUTE_SCHEMA = T.StructType([T.StructField("ad_id", T.LongType()), T.StructFiel
                               T.StructField("n", T.LongType())])
 
 
-def last_hour_trend_stream(spark: SparkSession, feed: str, table: str, minutes_table: str, checkpoint: str,
+def last_hour_trend_stream(spark: SparkSession, feed: str | DataFrame, table: str, minutes_table: str, checkpoint: str,
                            minutes: int = 60, trigger: str | None = "50 seconds",
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per ad, clicks per minute of the last hour, republished whole each batch.
@@ -176,7 +177,7 @@ def last_hour_trend_stream(spark: SparkSession, feed: str, table: str, minutes_t
     return start_foreach_batch(per_minute, handler, checkpoint, trigger, output_mode="update")
 
 
-def dedup_stream(spark: SparkSession, feed: str, table: str, checkpoint: str, trigger: str | None = "10 seconds",
+def dedup_stream(spark: SparkSession, feed: str | DataFrame, table: str, checkpoint: str, trigger: str | None = "10 seconds",
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """First record of each distinct click line, remembered across batches and restarts.
 
@@ -184,7 +185,7 @@ def dedup_stream(spark: SparkSession, feed: str, table: str, checkpoint: str, tr
     store, so the answer does not depend on arrival order within or across
     batches.
     """
-    log = read_feed_stream(spark, feed, max_files_per_trigger).where(click_validity())
+    log = open_feed(spark, feed, max_files_per_trigger).where(click_validity())
     parts = F.split("value", ",")
     keys = [F.trim(F.get(parts, i)).alias(f"f{i}") for i in range(5)]
     # The click day follows from the first field, so equal lines share a day.
@@ -200,7 +201,7 @@ def typed_dedup(firsts: DataFrame) -> DataFrame:
         "offset_id", "event_time", "day", "area", "city_name", "user_id", "ad_id")
 
 
-def top_ads_stream(spark: SparkSession, feed: str, table: str, totals_table: str, checkpoint: str,
+def top_ads_stream(spark: SparkSession, feed: str | DataFrame, table: str, totals_table: str, checkpoint: str,
                    support: float = 0.01, trigger: str | None = "10 seconds",
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ads with at least ``support`` of all clicks so far, republished each batch.

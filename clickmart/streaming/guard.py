@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart.functions.timeparts import utc_minute_start
 from clickmart.operators import ads
 from clickmart.sources import sinks
-from clickmart.sources.feed import parse_ad_clicks, read_feed_stream, with_day
+from clickmart.sources.feed import open_feed, parse_ad_clicks, with_day
 from clickmart.streaming.ad_streams import MINUTE_SCHEMA
 from clickmart.streaming.runner import start_foreach_batch
 
@@ -67,12 +67,12 @@ def guard_batch(batch: DataFrame, version: int, blacklist_table: str, counts_tab
     return accepted
 
 
-def guard_stream(spark: SparkSession, feed: str, blacklist: DataFrame, blacklist_table: str, counts_table: str,
+def guard_stream(spark: SparkSession, feed: str | DataFrame, blacklist: DataFrame, blacklist_table: str, counts_table: str,
                  checkpoint: str, threshold: int = 100, trigger: str | None = "1 second",
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Run the guard over the feed, keeping the blacklist table current."""
     seed_blacklist(blacklist, blacklist_table)
-    clicks = parse_ad_clicks(read_feed_stream(spark, feed, max_files_per_trigger))[0]
+    clicks = parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger))[0]
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -82,7 +82,7 @@ def guard_stream(spark: SparkSession, feed: str, blacklist: DataFrame, blacklist
     return start_foreach_batch(clicks, handler, checkpoint, trigger)
 
 
-def guarded_reports_stream(spark: SparkSession, feed: str, blacklist: DataFrame, out: str, checkpoint: str,
+def guarded_reports_stream(spark: SparkSession, feed: str | DataFrame, blacklist: DataFrame, out: str, checkpoint: str,
                            threshold: int = 100, minutes: int = 60, trigger: str | None = "10 seconds",
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Guard first, then daily geo counts, daily area top three and the last-hour trend.
@@ -92,7 +92,7 @@ def guarded_reports_stream(spark: SparkSession, feed: str, blacklist: DataFrame,
     only.
     """
     seed_blacklist(blacklist, f"{out}/blacklist")
-    clicks = parse_ad_clicks(read_feed_stream(spark, feed, max_files_per_trigger))[0]
+    clicks = parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger))[0]
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.sources import sinks
+from clickmart.sources.feed import read_feed_stream
 from clickmart.sources.tables import AD_BLACKLIST, AD_CLICK_LOG
 from clickmart.streaming import ad_streams as st
 from clickmart.streaming import guard
@@ -71,6 +72,18 @@ def test_running_totals_rankings_and_trend(spark, scratch, feed):
     assert trend == {1: '[{"04:47":1}]', 2: '[{"03:48":1}]', 5: '[{"03:48":1}]'}
 
 
+def test_jobs_take_any_stream_with_the_feed_columns(spark, scratch, feed):
+    out = f"{scratch}/any_{time.time_ns()}"
+    # The columns that the Kafka reader gives, here from files.
+    log = read_feed_stream(spark, feed, 1).select("offset_id", "topic_partition", "arrival_time", "value")
+    finish(st.ad_totals_stream(spark, log, f"{out}/totals", f"{out}/ck1", AVAILABLE_NOW))
+    totals = sinks.read_keyed(spark, f"{out}/totals", "ad_id bigint, click_count bigint").collect()
+    assert {r.ad_id: r.click_count for r in totals} == {5: 3, 1: 2, 2: 1}
+    finish(guard.guard_stream(spark, log, spark.createDataFrame([], AD_BLACKLIST), f"{out}/blacklist", f"{out}/users",
+                              f"{out}/ck2", 2, AVAILABLE_NOW))
+    assert sorted(r.user_id for r in sinks.read_keyed(spark, f"{out}/blacklist", guard.MEMBERS).collect()) == [100, 103]
+
+
 def test_ingest_resumes_without_loss_or_repeats(spark, scratch):
     folder = f"{scratch}/feed_restart_{time.time_ns()}"
     os.makedirs(folder)
