@@ -14,7 +14,7 @@ def test_archives_round_trip(spark, tmp_path):
              (5, "u", "same"), (8, "u", "big " * 50_000), (None, "u", "lost")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
     manifest = archive.write_archives(table, f"{tmp_path}/a", file_bytes=300)
-    assert manifest.count() > 1 and manifest.agg({"records": "sum"}).first()[0] == 7
+    assert manifest.count() > 1 and manifest.agg({"records": "sum"}).first()[0] == 8
     largest = {}
     for k, _, html in pages[:-1]:
         largest[html or ""] = max(k, largest.get(html or "", 0))
@@ -22,13 +22,27 @@ def test_archives_round_trip(spark, tmp_path):
     for k, _, html in pages[:-1]:
         raw, first = (html or "").encode(), largest[html or ""]
         want[k] = (len(raw), base64.b32encode(hashlib.sha1(raw).digest()).decode(), "response" if k == first else "revisit", None if k == first else first)
+    want[None] = (4, base64.b32encode(hashlib.sha1(b"lost").digest()).decode(), "response", None)
     assert {r[0]: tuple(r[1:]) for r in archive.read_archives(spark, f"{tmp_path}/a").collect()} == want
     archive.write_archives(table.repartition(2), f"{tmp_path}/b", least_bytes=5)
-    assert {r.page_id: r.record_type for r in archive.read_archives(spark, f"{tmp_path}/b").collect()} == dict.fromkeys([1, 2, 3, 5, 7, 8, 9], "response")
+    assert {r.page_id: r.record_type for r in archive.read_archives(spark, f"{tmp_path}/b").collect()} == dict.fromkeys([None, 1, 2, 3, 5, 7, 8, 9], "response")
     archive.write_archives(table.filter("false"), f"{tmp_path}/c")
     assert archive.read_archives(spark, f"{tmp_path}/c").count() == 0
 
 
+def test_every_version_of_a_page_keeps_its_payload(spark, tmp_path):
+    pages = [(5, "u", "copy of 9"), (5, "u", "only here"), (5, "u", "copy of 8"), (9, "u", "copy of 9"), (8, "u", "copy of 8"),
+             (None, "a", "no id"), (None, "b", "no id"), (None, "b", "copy of 9")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for name, file_bytes in (("one", 1 << 20), ("many", 1)):
+        manifest = archive.write_archives(table.repartition(3), f"{tmp_path}/{name}", file_bytes=file_bytes)
+        assert manifest.select("file").distinct().count() == manifest.count()
+        digests = {base64.b32encode(hashlib.sha1(html.encode()).digest()).decode(): html for _, _, html in pages}
+        got = [(r.page_id, digests[r.payload_digest], r.refers_to) for r in archive.read_archives(spark, f"{tmp_path}/{name}").collect()]
+        assert sorted(got, key=str) == sorted([(5, "copy of 9", 9), (5, "only here", None), (5, "copy of 8", 8), (9, "copy of 9", None), (8, "copy of 8", None),
+                                               (None, "no id", None), (None, "no id", None), (None, "copy of 9", None)], key=str)
+
+
 def test_neighbours_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 500)
     rng = np.random.default_rng(1)
