@@ -1,7 +1,8 @@
 """Words of many texts at once, as 64-bit hashes in numpy arrays.
 
 A word is a maximal run of characters other than space, tab, newline,
-vertical tab, form feed and carriage return; A-Z count as a-z.  Texts come as
+vertical tab, form feed and carriage return; A-Z count as a-z, unless a caller
+asks for words as written.  Texts come as
 one Arrow column, so a whole batch is split and hashed by a few array passes
 rather than word by word.
 """
@@ -15,7 +16,8 @@ import pyarrow as pa
 # working arrays; one longer text makes a block of its own.
 BLOCK_BYTES = 2 << 20
 
-_BYTE = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CASED = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE = _CASED.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -74,9 +76,10 @@ def blocks(texts: pa.Array):
         first = last
 
 
-def word_hashes(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raw: np.ndarray, at: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and for each text the index of its first word
-    (with the total at the end).  ``at`` are the texts' offsets into ``raw``."""
+    (with the total at the end).  ``at`` are the texts' offsets into ``raw``.
+    With ``cased``, A and a are different letters."""
     n = len(raw)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
@@ -87,7 +90,7 @@ def word_hashes(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     edge = at[:-1][at[:-1] < at[1:]]
     opens[edge] = letter[edge]  # a text's first character never continues the text before
     starts = np.flatnonzero(opens)
-    value = _BYTE[raw]
+    value = (_CASED if cased else _BYTE)[raw]
     value *= up[:n]
     value[~letter] = 0
     sums = np.add.reduceat(value, starts) if len(starts) else np.zeros(0, np.uint64)
