@@ -3,139 +3,122 @@
 The corpus is summed up as tokens per cell of source, language and topic.
 Iterative proportional fitting rakes these sums until every margin has its
 target share of tokens.  A cell's fitted over actual tokens then gives the
-probability with which each of its documents is taken.
+probability with which each of its documents is taken.  The cells stay a table,
+so that a corpus may have any number of sources.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.common import id_and_text, read_table, stored
+from clickmart.operators.common import small_side
+from llm.common import read_table, stored
 from llm.words import blocks, mix, word_hashes
 
 TOPICS = 12
-FEATURES = 512
-#: A source or language with a smaller share of tokens is pooled with others alike.
-LEAST_SHARE = 0.001
-OTHER = "(other)"
-
-
-def _features(texts: pa.Array):
-    """Per block of texts: word counts, and damped counts of hashed words."""
-    for first, last, raw, at in blocks(texts):
-        words, starts = word_hashes(raw, at)
-        size = np.diff(starts)
-        owner = np.repeat(np.arange(last - first), size)
-        at_ = owner * FEATURES + (mix(words) % np.uint64(FEATURES)).astype(np.int64)
-        counts = np.bincount(at_, minlength=(last - first) * FEATURES).reshape(-1, FEATURES)
-        yield size, np.log1p(counts)
-
-
-def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
-
-
-class Topics:
-    """Groups of texts with similar words: spherical k-means on hashed words,
-    fitted on a sample.  Texts without words form topic 0 with whatever is near."""
-
-    def __init__(self, texts: list[str], topics: int = TOPICS):
-        x = np.concatenate([f for _, f in _features(pa.array(texts, pa.string()))] or [np.zeros((1, FEATURES))])
-        self.mean = _unit(x).mean(0)
-        x = _unit(_unit(x) - self.mean)
-        centres = x[:1]
-        while len(centres) < min(topics, len(x)):  # each next centre is the text farthest from all so far
-            centres = np.vstack([centres, x[np.argmin((x @ centres.T).max(1))]])
-        for _ in range(20):
-            near = (x @ centres.T).argmax(1)
-            centres = _unit(np.array([x[near == k].sum(0) if (near == k).any() else c for k, c in enumerate(centres)]))
-        self.centres = centres
-
-    def of(self, features: np.ndarray) -> np.ndarray:
-        return ((_unit(features) - self.mean) @ self.centres.T).argmax(1)
-
-
-def rake(tokens: np.ndarray, targets: list[np.ndarray], take: float = 1.0, rounds: int = 300, near: float = 1e-9) -> np.ndarray:
-    """Scale an array of token sums to ``take`` of its total so that the sums along
-    each axis have the target shares.  No cell grows beyond what it holds: where
-    a target asks for more, the cell is taken whole and others make up for it as
-    far as they can.  With ``take`` of 1 cells may grow."""
-    out, total = tokens.astype(float) * take, tokens.sum() * take
+FEATURES = 64
+MARGINS = ("source", "lang", "topic")
+
+
+def _profile(batches):
+    """Words of each text, and a unit vector of damped counts of hashed words."""
+    for batch in batches:
+        for first, last, raw, at in blocks(batch.column(3)):
+            words, starts = word_hashes(raw, at)
+            size, mixed = np.diff(starts), mix(words)
+            place = np.repeat(np.arange(last - first), size) * FEATURES + (mixed % np.uint64(FEATURES)).astype(np.int64)
+            sign = np.where(mixed >> np.uint64(63), 1.0, -1.0)
+            x = np.bincount(place, sign, (last - first) * FEATURES).reshape(-1, FEATURES)
+            x = np.sign(x) * np.log1p(np.abs(x))
+            x = (x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+            vectors = pa.ListArray.from_arrays(np.arange(last - first + 1, dtype=np.int32) * FEATURES, x.reshape(-1))
+            yield pa.record_batch([*(c.slice(first, last - first) for c in batch.columns[:3]), pa.array(size, pa.int64()), vectors],
+                                  names=["doc_id", "source", "lang", "tokens", "v"])
+
+
+def with_topics(docs: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFrame:
+    """(doc_id, source, lang, topic, tokens) of every document.
+
+    Topics are groups of texts with similar words, found by k-means over all
+    documents.  Texts without words are in the topic nearest to nothing."""
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), *(F.col(c).cast("string").alias(c) for c in ("source", "lang", "text"))]
+    rows = stored(docs.select(columns).mapInArrow(_profile, "doc_id long, source string, lang string, tokens long, v array<float>"), "profiles")
+    if rows.isEmpty():
+        return rows.select("doc_id", "source", "lang", F.lit("0").alias("topic"), "tokens")
+    vectors = rows.withColumn("x", array_to_vector("v"))
+    model = KMeans(featuresCol="x", predictionCol="k", k=topics, seed=seed, maxIter=10).fit(vectors.select("x"))
+    return model.transform(vectors).select("doc_id", "source", "lang", F.col("k").cast("string").alias("topic"), "tokens")
+
+
+def rake(cells: DataFrame, shares: dict[str, DataFrame], take: float = 1.0, rounds: int = 30, near: float = 0.002) -> DataFrame:
+    """``cells`` (a column for each margin, and tokens) with ``fitted``: the tokens
+    scaled to ``take`` of their total so that the sums by each margin have the
+    target ``shares`` (a margin's value and share).
+
+    No cell grows beyond what it holds if ``take`` is below 1: where a target asks
+    for more, the cell is taken whole and others make up for it as far as they can.
+    Fitting ends when a round moves at most ``near`` of all tokens."""
+    total = (cells.agg(F.sum("tokens")).first()[0] or 0) * take
+    out = cells.withColumn("fitted", F.col("tokens") * take)
+    # Targets of values that hold no tokens go to the others.
+    goals = {}
+    for margin, share in shares.items():
+        held = share.join(cells.filter("tokens > 0").select(margin).distinct(), margin, "left_semi")
+        held = stored(held, "shares")
+        whole = held.agg(F.sum("share")).first()[0] or 1.0
+        goals[margin] = held.select(margin, (F.col("share") / whole * total).alias("goal"))
     for _ in range(rounds):
-        worst = 0.0
-        for axis, target in enumerate(targets):
-            now = out.sum(tuple(k for k in range(out.ndim) if k != axis))
-            want = np.where(now > 0, target, 0)
-            want = want / max(want.sum(), 1e-300) * total
-            ratio = np.divide(want, now, out=np.zeros_like(now), where=now > 0)
-            worst = max(worst, np.abs(ratio[now > 0] - 1).max(initial=0))
-            out = out * ratio.reshape([-1 if k == axis else 1 for k in range(out.ndim)])
-            if take < 1:
-                out = np.minimum(out, tokens)
-        if worst < near:
+        out = out.withColumn("before", F.col("fitted"))
+        for margin, goal in goals.items():
+            factor = F.when(F.col("now") > 0, F.coalesce("goal", F.lit(0.0)) / F.col("now")).otherwise(0.0)
+            now = out.groupBy(margin).agg(F.sum("fitted").alias("now")).join(goal, margin, "left").select(margin, factor.alias("factor"))
+            grown = F.col("fitted") * F.col("factor")
+            out = (out.join(now, margin).withColumn("fitted", F.least(grown, F.col("tokens").cast("double")) if take < 1 else grown).drop("factor"))
+        out = stored(out, "cells")
+        change = out.agg(F.sum(F.abs(F.col("fitted") - F.col("before")))).first()[0] or 0.0
+        out = out.select(*cells.columns, "fitted")
+        if change <= near * total:
             break
     return out
 
 
-def _pooled(name: str, known: list[str]) -> Column:
-    value = F.coalesce(F.col(name).cast("string"), F.lit(""))
-    return F.when(value.isin(known), value).otherwise(F.lit(OTHER))
-
-
 def sampling_plan(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, balance: float = 0.7,
-                  take: float = 0.5, sample_rows: int = 3000, sample_chars: int = 50_000, seed: int = 1) -> DataFrame:
+                  take: float = 0.5, seed: int = 1) -> DataFrame:
     """(doc_id, source, lang, topic, tokens, probability, sampled) of every document.
 
     ``targets`` gives the share of tokens per value of source, lang or topic
     (a topic's number as text).  A margin without targets gets its present
     shares to the power ``balance``, which lifts small ones.  Null counts as an
-    empty name; values with few tokens share the name "(other)".  About ``take``
-    of all tokens are sampled, and no document more than once.  Topics are fitted on at most ``sample_rows`` texts of up
-    to ``sample_chars`` characters.  Whether a document is sampled depends only
-    on its id, its probability and ``seed``; a null id counts as one id."""
+    empty name.  About ``take`` of all tokens are sampled, and no document more
+    than once.  Whether a document is sampled depends only on its id, its
+    probability and ``seed``; a null id counts as one id.  Repeated rows each
+    get a row; texts without words have no tokens to weigh and are taken with
+    the probability of their cell, or not at all if it has none.  An empty table
+    gives an empty plan."""
     spark = docs.sparkSession
-    share = min(1.0, 1.5 * sample_rows / max(1, docs.count()))
-    texts = (id_and_text(docs).filter((F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20)))
-                                      & (F.length("text") <= sample_chars)).orderBy("doc_id", "text").limit(sample_rows))
-    topics = Topics([r["text"] for r in texts.select("text").collect()])
-
-    def profile(batches):
-        for b in batches:
-            parts = list(_features(b.column(3)))
-            size = np.concatenate([s for s, _ in parts] or [np.zeros(0, np.int64)])
-            topic = np.concatenate([topics.of(f) for _, f in parts] or [np.zeros(0, np.int64)])
-            yield pa.record_batch([*b.columns[:3], pa.array(topic.astype(str), pa.string()), pa.array(size, pa.int64())],
-                                  names=["doc_id", "source", "lang", "topic", "tokens"])
-
-    columns = [F.col("doc_id").cast("long").alias("doc_id"), *(F.col(c).cast("string").alias(c) for c in ("source", "lang", "text"))]
-    rows = stored(docs.select(columns).mapInArrow(profile, "doc_id long, source string, lang string, topic string, tokens long"), "mix")
-    total = rows.agg(F.sum("tokens")).first()[0] or 0
-    margins = ("source", "lang", "topic")
-    known = {m: sorted(set((targets or {}).get(m, {})) | {r[0] for r in rows.groupBy(F.coalesce(m, F.lit(""))).agg(F.sum("tokens").alias("n"))
-                                                          .filter(F.col("n") >= max(1, LEAST_SHARE * total)).collect()}) for m in margins}
-    cells = rows.select("tokens", *(_pooled(m, known[m]).alias(m) for m in margins)).groupBy(*margins).agg(F.sum("tokens").alias("tokens")).collect()
-    names = [[*known[m], OTHER] for m in margins]
-    place = [{v: k for k, v in enumerate(n)} for n in names]
-    sums = np.zeros([len(n) for n in names])
-    for r in cells:
-        sums[tuple(place[k][r[m]] for k, m in enumerate(margins))] += r["tokens"]
-    wanted = []
-    for axis, m in enumerate(margins):
-        now = sums.sum(tuple(k for k in range(3) if k != axis))
-        given = (targets or {}).get(m)
-        wanted.append(np.array([given.get(v, 0.0) for v in names[axis]]) if given else np.where(now > 0, now, 0) ** balance)
-    ratio = np.divide(rake(sums, wanted, take), sums, out=np.zeros_like(sums), where=sums > 0)
-    table = [(*(r[m] for m in margins), float(ratio[tuple(place[k][r[m]] for k, m in enumerate(margins))])) for r in cells]
-    chances = spark.createDataFrame(table, "s string, l string, t string, probability double")
-    join = (_pooled("source", known["source"]) == F.col("s")) & (_pooled("lang", known["lang"]) == F.col("l")) & (_pooled("topic", known["topic"]) == F.col("t"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / float(1 << 53)
-    # At most 1,000 sources and languages each stay unpooled, so the cells are few.
-    return (rows.join(F.broadcast(chances), join, "left")
-            .select("doc_id", "source", "lang", "topic", "tokens", F.coalesce("probability", F.lit(0.0)).alias("probability"))
-            .withColumn("sampled", draw < F.col("probability")))
+    rows = stored(with_topics(docs, seed=seed), "mix")
+    names = [F.coalesce(m, F.lit("")).alias(m) for m in MARGINS]
+    cells = stored(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "cells")
+    shares = {}
+    for margin in MARGINS:
+        given = (targets or {}).get(margin)
+        shares[margin] = (spark.createDataFrame(list(given.items()), f"{margin} string, share double") if given
+                          else cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(balance)).alias("share")))
+    chances = rake(cells, shares, take).select(*(F.col(m).alias(f"_{m}") for m in MARGINS),
+                                               F.when(F.col("tokens") > 0, F.col("fitted") / F.col("tokens")).otherwise(0.0).alias("probability"))
+    same = [F.coalesce(F.col(m), F.lit("")) == F.col(f"_{m}") for m in MARGINS]
+    return (rows.join(small_side(chances), same, "left").select("doc_id", *MARGINS, "tokens", "probability")
+            .withColumn("sampled", _draw(seed) < F.col("probability")))
+
+
+def _draw(seed: int) -> Column:
+    """A number from 0 to 1 that depends on the row's id."""
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / float(1 << 53)
 
 
 def sampled(docs: DataFrame, **plan) -> DataFrame:
