@@ -23,6 +23,8 @@ from llm.words import blocks, mix, word_hashes
 TOPICS = 12
 FEATURES = 64
 MARGINS = ("source", "lang", "topic")
+#: Pairs of language and topic that the driver holds at most.
+MOST_SMALL_CELLS = 1_000_000
 
 
 def _profile(batches):
@@ -55,36 +57,96 @@ def with_topics(docs: DataFrame, topics: int = TOPICS, seed: int = 1) -> DataFra
     return model.transform(vectors).select("doc_id", "source", "lang", F.col("k").cast("string").alias("topic"), "tokens")
 
 
-def rake(cells: DataFrame, shares: dict[str, DataFrame], take: float = 1.0, rounds: int = 30, near: float = 0.002) -> DataFrame:
-    """``cells`` (a column for each margin, and tokens) with ``fitted``: the tokens
-    scaled to ``take`` of their total so that the sums by each margin have the
-    target ``shares`` (a margin's value and share).
-
-    No cell grows beyond what it holds if ``take`` is below 1: where a target asks
-    for more, the cell is taken whole and others make up for it as far as they can.
-    Fitting ends when a round moves at most ``near`` of all tokens."""
-    total = (cells.agg(F.sum("tokens")).first()[0] or 0) * take
-    out = cells.withColumn("fitted", F.col("tokens") * take)
-    # Targets of values that hold no tokens go to the others.
-    goals = {}
-    for margin, share in shares.items():
-        held = share.join(cells.filter("tokens > 0").select(margin).distinct(), margin, "left_semi")
-        held = stored(held, "shares")
-        whole = held.agg(F.sum("share")).first()[0] or 1.0
-        goals[margin] = held.select(margin, (F.col("share") / whole * total).alias("goal"))
+def _source_factors(cells: pa.RecordBatch, weight: np.ndarray, most: float) -> tuple[np.ndarray, ...]:
+    """For each source's cells, given the weight of every (lang, topic): the source,
+    the place, the tokens, and the share taken, which meets the source's goal."""
+    lists = cells.column(2)
+    source = np.repeat(np.arange(len(cells)), lists.value_lengths().to_numpy())
+    place, tokens = (lists.flatten().field(k).to_numpy() for k in (0, 1))
+    goal, w = cells.column(1).to_numpy(), weight[place]
+
+    def taken(factor: np.ndarray) -> np.ndarray:
+        return np.minimum(factor[source] * w, most)
+
+    factor = np.ones(len(cells))
+    for _ in range(60):
+        held = np.bincount(source, tokens * taken(factor), len(cells))
+        step = np.divide(goal, held, out=np.ones_like(goal), where=held > 0)
+        factor = np.minimum(factor * step, 1e12)
+        if np.abs(step - 1).max(initial=0) < 1e-9:
+            break
+    return source, place, tokens, taken(factor)
+
+
+def rake(cells: DataFrame, shares: dict[str, DataFrame], take: float = 1.0, rounds: int = 40, near: float = 1e-3) -> DataFrame:
+    """(source, lang, topic, ratio): by how much the tokens of each of the ``cells``
+    are to be multiplied, so that ``take`` of all tokens remain and the sums by
+    source, lang and topic have the target ``shares`` (a margin's value and share).
+
+    No ratio is above 1 if ``take`` is below 1: where a target asks for more, the
+    cell is taken whole and others make up for it as far as they can.  Each round
+    fits every source by itself, then the languages and topics of all; fitting
+    ends when a round moves at most ``near`` of the tokens.  There may be any
+    number of sources; languages and topics are held in the driver."""
+    spark = cells.sparkSession
+    small = cells.groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens"))
+    if small.count() > MOST_SMALL_CELLS:
+        raise ValueError(f"over {MOST_SMALL_CELLS} pairs of language and topic")
+    held = {(r["lang"], r["topic"]): float(r["tokens"] or 0) for r in small.collect()}
+    names = [sorted({k[axis] for k in held}) for axis in (0, 1)]
+    index = {(lang, topic): i * len(names[1]) + j for i, lang in enumerate(names[0]) for j, topic in enumerate(names[1])}
+    room = np.array([held.get(k, 0.0) for k in index]).reshape(len(names[0]), len(names[1]))
+    total, most = room.sum() * take, 1.0 if take < 1 else np.inf
+
+    goals = []
+    for axis, margin in enumerate(("lang", "topic")):
+        given = dict(shares[margin].filter(F.col(margin).isin(names[axis])).select(margin, "share").collect())
+        goal = np.array([given.get(n, 0.0) for n in names[axis]]) * (room.sum(1 - axis) > 0)
+        goals.append(goal / max(goal.sum(), 1e-300) * total)
+
+    places = spark.createDataFrame([(*k, i) for k, i in index.items()], "lang string, topic string, place int")
+    by_source = (cells.filter("tokens > 0").join(F.broadcast(places), ["lang", "topic"]).groupBy("source")
+                 .agg(F.collect_list(F.struct("place", F.col("tokens").cast("double").alias("tokens"))).alias("cells"))
+                 .join(shares["source"], "source", "left").withColumn("share", F.coalesce("share", F.lit(0.0))))
+    by_source = stored(by_source, "sources")
+    whole = by_source.agg(F.sum("share")).first()[0] or 1.0
+    by_source = by_source.select("source", (F.col("share") / whole * total).alias("goal"), "cells")
+
+    def sums(weight: np.ndarray):
+        def run(batches):
+            out = np.zeros(len(weight))
+            for batch in batches:
+                _, place, tokens, taken = _source_factors(batch, weight, most)
+                out += np.bincount(place, tokens * taken, len(weight))
+            yield pa.record_batch([np.arange(len(weight)), out], names=["place", "tokens"])
+        return run
+
+    def ratios(weight: np.ndarray):
+        def run(batches):
+            for batch in batches:
+                source, place, _, taken = _source_factors(batch, weight, most)
+                yield pa.record_batch([batch.column(0).take(pa.array(source)), pa.array(place), pa.array(taken)], names=["source", "place", "ratio"])
+        return run
+
+    # What is taken of a cell is the product of three factors, one for each margin, but at most all of it.
+    factors, before = [np.full(room.shape[0], take), np.ones(room.shape[1])], np.zeros(room.shape)
     for _ in range(rounds):
-        out = out.withColumn("before", F.col("fitted"))
-        for margin, goal in goals.items():
-            factor = F.when(F.col("now") > 0, F.coalesce("goal", F.lit(0.0)) / F.col("now")).otherwise(0.0)
-            now = out.groupBy(margin).agg(F.sum("fitted").alias("now")).join(goal, margin, "left").select(margin, factor.alias("factor"))
-            grown = F.col("fitted") * F.col("factor")
-            out = (out.join(now, margin).withColumn("fitted", F.least(grown, F.col("tokens").cast("double")) if take < 1 else grown).drop("factor"))
-        out = stored(out, "cells")
-        change = out.agg(F.sum(F.abs(F.col("fitted") - F.col("before")))).first()[0] or 0.0
-        out = out.select(*cells.columns, "fitted")
-        if change <= near * total:
+        now = np.zeros(room.size)
+        weight = np.outer(*factors).reshape(-1)
+        for r in by_source.mapInArrow(sums(weight), "place long, tokens double").groupBy("place").agg(F.sum("tokens").alias("n")).collect():
+            now[r["place"]] = r["n"]
+        now = now.reshape(room.shape)
+        if np.abs(now - before).sum() <= near * total:
             break
-    return out
+        before = now
+        for axis in (0, 1):
+            sums_now = now.sum(1 - axis)
+            step = np.divide(goals[axis], sums_now, out=np.ones_like(sums_now), where=sums_now > 0)
+            # A margin that is taken whole asks for more forever, so factors are bounded.
+            factors[axis] = np.clip(factors[axis] * step, 1e-6, 1e6)
+            now = np.minimum(now * np.expand_dims(step, 1 - axis), room * most if take < 1 else np.inf)
+    found = by_source.mapInArrow(ratios(weight), "source string, place int, ratio double")
+    return found.join(F.broadcast(places), "place").select(*MARGINS, "ratio")
 
 
 def sampling_plan(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, balance: float = 0.7,
@@ -109,10 +171,9 @@ def sampling_plan(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
         given = (targets or {}).get(margin)
         shares[margin] = (spark.createDataFrame(list(given.items()), f"{margin} string, share double") if given
                           else cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(balance)).alias("share")))
-    chances = rake(cells, shares, take).select(*(F.col(m).alias(f"_{m}") for m in MARGINS),
-                                               F.when(F.col("tokens") > 0, F.col("fitted") / F.col("tokens")).otherwise(0.0).alias("probability"))
+    chances = stored(rake(cells, shares, take), "chances").select(*(F.col(m).alias(f"_{m}") for m in MARGINS), F.col("ratio").alias("probability"))
     same = [F.coalesce(F.col(m), F.lit("")) == F.col(f"_{m}") for m in MARGINS]
-    return (rows.join(small_side(chances), same, "left").select("doc_id", *MARGINS, "tokens", "probability")
+    return (rows.join(small_side(chances), same, "left").select("doc_id", *MARGINS, "tokens", F.coalesce("probability", F.lit(0.0)).alias("probability"))
             .withColumn("sampled", _draw(seed) < F.col("probability")))
 
 
