@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.formatting import pairs_json
 from clickmart.functions.timeparts import utc_hhmm, utc_hour_start, utc_minute_start
-from clickmart.sources.feed import click_validity, typed_click_columns, with_day
+from clickmart.sources.feed import click_validity, trimmed_fields, typed_click_columns, with_day
 
 
 def user_ad_daily_counts(clicks: DataFrame) -> DataFrame:
@@ -179,8 +179,8 @@ def first_of_each_click(log: DataFrame) -> DataFrame:
     Two valid records are the same click when their five trimmed text fields
     are equal, so the key is the trimmed text itself.
     """
-    valid = log.where(click_validity()).withColumn("_parts", F.split("value", ","))
-    key = [F.trim(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(5)]
+    valid = log.where(click_validity(need_area=True))
+    key = [field.alias(f"_f{i}") for i, field in enumerate(trimmed_fields())]
     first = valid.groupBy(*key).agg(F.min("offset_id").alias("offset_id"),
                                     F.min_by("value", "offset_id").alias("value"))
     return with_day(first.select("offset_id", *typed_click_columns())).select(
@@ -201,9 +201,12 @@ c AS (
   SELECT offset_id, arrival_time, make_timestamp(ms * 1000) AS event_time, area, city_name, user_id, ad_id,
          CAST(make_timestamp(ms * 1000) AS DATE) AS day
   FROM f WHERE value IS NOT NULL AND n >= 5 AND ms IS NOT NULL AND user_id IS NOT NULL AND ad_id IS NOT NULL
-    AND length(area) > 0 AND length(city_name) > 0)
+    AND length(city_name) > 0)
 """
 
+# Tables that are kept by area hold no clicks without one.
+AREA_CLICKS_CTE = CLICKS_CTE.replace("length(city_name) > 0", "length(city_name) > 0 AND length(area) > 0")
+
 PARSE_AD_CLICKS_SQL = CLICKS_CTE + "SELECT offset_id, event_time, area, city_name, user_id, ad_id FROM c"
 
 ABUSIVE_USERS_SQL = CLICKS_CTE + """
@@ -261,9 +264,9 @@ APPROX_TOP_ADS_SQL = CLICKS_CTE + """
 , t AS (SELECT ad_id, count(*) AS n FROM c GROUP BY ad_id)
 SELECT ad_id, CAST(n AS DOUBLE) AS clicks_est FROM t WHERE n >= 0.01 * (SELECT sum(n) FROM t)"""
 
-AD_TOTALS_SQL = CLICKS_CTE + "SELECT ad_id, CAST(count(*) AS BIGINT) AS click_count FROM c GROUP BY ad_id"
+AD_TOTALS_SQL = AREA_CLICKS_CTE + "SELECT ad_id, CAST(count(*) AS BIGINT) AS click_count FROM c GROUP BY ad_id"
 
-USER_AD_DAILY_COUNTS_SQL = CLICKS_CTE + """
+USER_AD_DAILY_COUNTS_SQL = AREA_CLICKS_CTE + """
 SELECT day, user_id, ad_id, CAST(count(*) AS BIGINT) AS click_count FROM c GROUP BY 1, 2, 3"""
 
 DAILY_AREA_CITY_AD_COUNTS_SQL = CLICKS_CTE + """
@@ -272,10 +275,19 @@ SELECT day, area, city_name, ad_id, CAST(count(*) AS BIGINT) AS click_count FROM
 AD_CLICK_REJECTS_SQL = CLICKS_CTE + """
 SELECT offset_id, value FROM ad_click_log WHERE offset_id NOT IN (SELECT offset_id FROM c)"""
 
-AD_CLICK_INGEST_SQL = CLICKS_CTE + """
+def _kept_by_area(sql: str) -> str:
+    return sql.replace(CLICKS_CTE, AREA_CLICKS_CTE)
+
+
+DAILY_AREA_CITY_AD_COUNTS_STREAM_SQL = _kept_by_area(DAILY_AREA_CITY_AD_COUNTS_SQL)
+DAILY_AREA_TOP3_ADS_STREAM_SQL = _kept_by_area(DAILY_AREA_TOP3_ADS_SQL)
+LAST_HOUR_AD_TREND_STREAM_SQL = _kept_by_area(LAST_HOUR_AD_TREND_SQL)
+BLACKLIST_GUARD_SQL = _kept_by_area(BLACKLIST_MERGE_SQL)
+
+AD_CLICK_INGEST_SQL = AREA_CLICKS_CTE + """
 SELECT offset_id, event_time, day, area, city_name, user_id, ad_id FROM c"""
 
-AD_CLICK_DEDUP_SQL = CLICKS_CTE.replace("FROM p),", "FROM p),", 1) + """
+AD_CLICK_DEDUP_SQL = AREA_CLICKS_CTE + """
 , k AS (SELECT c.*, p.parts FROM c JOIN p USING (offset_id)),
 fst AS (SELECT min(offset_id) AS offset_id FROM k
         GROUP BY trim(parts[1]), trim(parts[2]), trim(parts[3]), trim(parts[4]), trim(parts[5]))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clickmart.operators import categories as cat
 from clickmart.operators import selection as sel
-from clickmart.session import work_folder
 from clickmart.sources.sinks import append_report
 from clickmart.sources.tables import USER_VISIT_ACTION, load_actions, read_table
 
@@ -117,10 +116,9 @@ def category_top10(spark: SparkSession, root: str, task_id: str = "1", start_dat
 
 
 def category_top10_report(spark: SparkSession, root: str, task_id: str = "1", start_date=None, end_date=None,
-                          min_age=30, max_age=None, report_path: str | None = None) -> DataFrame:
+                          min_age=30, max_age=None, table: str = "category_top10") -> DataFrame:
     """Category top-ten report: computed, appended in one commit, read back."""
-    path = report_path or work_folder(spark, "category_top10")
-    return append_report(category_top10(spark, root, task_id, start_date, end_date, min_age, max_age), path)
+    return append_report(category_top10(spark, root, task_id, start_date, end_date, min_age, max_age), table)
 
 
 def category_top10_with_conditions(spark: SparkSession, root: str, task_id: str = "1", start_date=None,

@@ -13,8 +13,8 @@ from clickmart.sources.sinks import merge_members
 from clickmart.sources.tables import read_table
 
 
-def _clicks(spark: SparkSession, root: str, *keep: str) -> DataFrame:
-    return parse(read_table(spark, root, "ad_click_log"), *keep)[0]
+def _clicks(spark: SparkSession, root: str, *keep: str, need_area: bool = False) -> DataFrame:
+    return parse(read_table(spark, root, "ad_click_log"), *keep, need_area=need_area)[0]
 
 
 def parse_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -98,18 +98,18 @@ def approx_distinct_users_per_ad_day(spark: SparkSession, root: str) -> DataFram
 
 
 def ad_totals(spark: SparkSession, root: str) -> DataFrame:
-    """All-time clicks per ad."""
-    return ads.ad_totals(_clicks(spark, root))
+    """All-time clicks per ad, as the stream counts them."""
+    return ads.ad_totals(_clicks(spark, root, need_area=True))
 
 
 def user_ad_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Clicks per day, user and ad."""
-    return ads.user_ad_daily_counts(_clicks(spark, root))
+    """Clicks per day, user and ad, as the stream counts them."""
+    return ads.user_ad_daily_counts(_clicks(spark, root, need_area=True))
 
 
 def daily_area_city_ad_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Clicks per day, area, city and ad."""
-    return ads.daily_area_city_ad_counts(_clicks(spark, root))
+    """Clicks per day, area, city and ad, as the stream counts them."""
+    return ads.daily_area_city_ad_counts(_clicks(spark, root, need_area=True))
 
 
 def ad_click_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -123,8 +123,8 @@ def top_ads(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
 
 
 def ad_clicks_by_day(spark: SparkSession, root: str) -> DataFrame:
-    """Typed clicks with their UTC day."""
-    return with_day(_clicks(spark, root)).select("offset_id", "event_time", "day", "area", "city_name",
+    """Typed clicks with their UTC day, as the ingest stream lands them."""
+    return with_day(_clicks(spark, root, need_area=True)).select("offset_id", "event_time", "day", "area", "city_name",
                                                  "user_id", "ad_id")
 
 

@@ -153,15 +153,12 @@ def ad_count_upsert(earlier: DataFrame, later: DataFrame, table: str) -> DataFra
     """Merge the counts of ``later`` into a table holding ``earlier``'s counts.
 
     The table gets the earlier slice's counts (version 1), then the later
-    slice's are added to them (version 2); the earlier slice isn't read again.
-    The table is partitioned by day, so the merge rewrites only the days it
-    touches.
+    slice's are added to them (version 2); the earlier slice isn't read again,
+    and only counts that change are written.
     """
     keys = ["day", "area", "city_name", "ad_id"]
-    first = ads.daily_area_city_ad_counts(earlier).persist()
-    sinks.upsert_by_key(first, table, keys, 1, partition_by="day")
-    first.unpersist()
-    added = ads.daily_area_city_ad_counts(later).persist()
-    sinks.add_counts(added, table, keys, 2, partition_by="day")
-    added.unpersist()
-    return sinks.read_keyed(earlier.sparkSession, table, first.schema)
+    for version, clicks in enumerate((earlier, later), 1):
+        counts = ads.daily_area_city_ad_counts(clicks).persist()
+        sinks.add_counts(counts, table, keys, version, partition_by="day").unpersist()
+        counts.unpersist()
+    return sinks.read_keyed(earlier.sparkSession, table, counts.schema)

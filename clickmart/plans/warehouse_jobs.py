@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clickmart.functions.idlists import id_list
 from clickmart.functions.timeparts import parse_utc
 from clickmart.operators import audits
-from clickmart.session import work_folder
 from clickmart.sources.sinks import replace_table
 from clickmart.sources.tables import load_actions, read_table
 
@@ -36,36 +35,31 @@ def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, rejects
 
 
-def ingest_user_actions(spark: SparkSession, root: str, table: str = "user_visit_action_typed",
-                        location: str | None = None, rejects_path: str | None = None) -> DataFrame:
+def ingest_user_actions(spark: SparkSession, root: str, table: str = "user_visit_action_typed") -> DataFrame:
     """Load the raw action log into a typed, de-duplicated table partitioned by log day.
 
-    Rows whose date or time do not parse go to ``rejects_path``.  Before the
+    Rows whose date or time do not parse go to a table beside it, ``{table}_rejects``.  Before the
     write, rows are rebalanced by day: adaptive execution sizes the write
     tasks per day, so each day gets a few large files rather than one small
     file per upstream task, and a heavy day is split across tasks.
     """
-    base = location or work_folder(spark, "warehouse")
     typed, rejects = typed_actions(load_actions(spark, root))
     clustered = typed.hint("rebalance", "date")
-    replace_table(clustered, table, base, partition_by=["date"])
-    rejects.write.mode("append").parquet(rejects_path or f"{base}/{table}_rejects")
-    return spark.table(table).select("action_id", "date", "user_id", "session_id", "page_id", "action_time",
+    replace_table(rejects, f"{table}_rejects")
+    return replace_table(clustered, table, ["date"]).select("action_id", "date", "user_id", "session_id", "page_id", "action_time",
                                      "search_keyword", "click_category_id", "click_product_id", *ID_LISTS,
                                      "city_id")
 
 
-def replace_dimension_tables(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+def replace_dimension_tables(spark: SparkSession, root: str) -> DataFrame:
     """Publish user, product and city tables to the warehouse, replacing earlier versions.
 
     Rows are written as given.  The result lists each table with the number
     of rows read back from it.
     """
-    base = location or work_folder(spark, "warehouse")
     counts = []
     for name in ("user_info", "product_info", "city_info"):
-        replace_table(read_table(spark, root, name), name, base)
-        counts.append((name, spark.table(name).count()))
+        counts.append((name, replace_table(read_table(spark, root, name), name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -14,6 +14,9 @@ from clickmart.sources.tables import AD_CLICK_LOG
 
 CLICK_COLUMNS = ["offset_id", "event_time", "area", "city_name", "user_id", "ad_id"]
 
+# White space that may surround a field.
+_BLANKS = " \t\n\x0b\f\r"
+
 # Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999: the range a
 # timestamp can hold.
 _MIN_MS = -62135596800000
@@ -24,7 +27,7 @@ def _fields(value: str = "value") -> dict[str, Column]:
     parts = F.split(F.col(value), ",")
 
     def field(i):
-        return F.trim(F.get(parts, i))
+        return F.btrim(F.get(parts, i), F.lit(_BLANKS))
 
     return {
         "parts": F.size(parts),
@@ -36,13 +39,23 @@ def _fields(value: str = "value") -> dict[str, Column]:
     }
 
 
-def click_validity(value: str = "value") -> Column:
+def trimmed_fields(value: str = "value") -> list[Column]:
+    """The first five fields of a line as text, without surrounding white space."""
+    return [F.btrim(F.get(F.split(F.col(value), ","), i), F.lit(_BLANKS)) for i in range(5)]
+
+
+def click_validity(value: str = "value", need_area: bool = False) -> Column:
     """True for a line with five or more fields whose first, fourth and fifth
-    are integers and whose second and third are non-empty, after trimming."""
+    are integers and whose third is non-empty, after trimming.
+
+    The second may be empty, as for a city without a sales area, unless
+    ``need_area`` is set, as for tables that are kept by area."""
     f = _fields(value)
     ok = (F.col(value).isNotNull() & (f["parts"] >= 5) & f["ms"].between(_MIN_MS, _MAX_MS)
           & f["user_id"].isNotNull() & f["ad_id"].isNotNull()
-          & (F.length(f["area"]) > 0) & (F.length(f["city_name"]) > 0))
+          & (F.length(f["city_name"]) > 0))
+    if need_area:
+        ok = ok & (F.length(f["area"]) > 0)
     return F.coalesce(ok, F.lit(False))
 
 
@@ -53,14 +66,14 @@ def typed_click_columns(value: str = "value") -> list[Column]:
             f["city_name"].alias("city_name"), f["user_id"].alias("user_id"), f["ad_id"].alias("ad_id")]
 
 
-def parse_ad_clicks(log: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
+def parse_ad_clicks(log: DataFrame, *keep: str, need_area: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split feed records into typed clicks and rejected lines.
 
     Clicks are ``offset_id, event_time, area, city_name, user_id, ad_id`` plus
     ``keep``; rejects are ``offset_id, value``.  Retries stay: each record is
     one row.
     """
-    flagged = log.withColumn("_valid", click_validity())
+    flagged = log.withColumn("_valid", click_validity(need_area=need_area))
     clicks = flagged.where("_valid").select("offset_id", *typed_click_columns(), *keep)
     rejects = flagged.where(~F.col("_valid")).select("offset_id", "value")
     return clicks, rejects

@@ -1,248 +1,209 @@
-"""Where results go: warehouse tables, report tables and keyed tables.
-
-Keyed tables stand in for a key-value store.  Each write produces a new
-folder named by a caller-supplied, increasing version number (a stream's batch
-id) plus a unique attempt suffix.  Nothing is overwritten or deleted: a
-replayed batch writes another attempt of its version with the same rows, and
-readers pick the newest version whose commit marker exists.
-
-A keyed table may be partitioned by a day (or other date or integer) column.
-A version then holds only the partitions its batch touched, so a batch costs
-the size of the days it touched rather than of the whole table, and a reader
-takes each partition from the newest version that holds it.
+"""Where results go: catalog tables for reports and dimensions, keyed tables for streams.
+
+A keyed table holds the newest value of each key.  A batch appends the rows it
+changed, marked with its version (a stream's batch id), and readers take the
+newest row of each key, so nothing is overwritten and a replayed batch adds
+nothing new.  Every ``COMPACT_EVERY`` versions the newest rows are copied to a
+new folder, where changes go from then on, so reads stay fast.  Older folders
+aren't read again and may be deleted at any time.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_VERSION = "version="
-_PART = "_part"
+COMPACT_EVERY = 100
+_FROM, _PART = "from=", "_part"
 
 
-def replace_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> str:
-    """Drop warehouse table ``name`` if present and write ``df`` in its place.
+def _create(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+    """Create catalog table ``table`` with the rows of ``df``.
 
-    The table is external: its files go to a new folder under ``location``,
-    and dropping the earlier definition leaves earlier files untouched.  A
-    managed table would lose its data when dropped, so it is renamed instead,
-    to its name with ``_replaced_`` and a unique ending.  Returns the new folder.
-    """
+    Files that lie where the table would go, but belong to no table of this
+    catalog, are left alone; the table then gets a folder of its own."""
+    writer = df.write.format("parquet").partitionBy(*(partition_by or []))
+    try:
+        writer.saveAsTable(table)
+    except PySparkException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        home = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        writer.option("path", f"{home}/{table}-{uuid.uuid4().hex[:12]}").saveAsTable(table)
+
+
+def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Drop ``table`` if it exists, create it anew from ``df``, and return it.
+
+    ``df`` must not read the table itself."""
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+    _create(df, table, partition_by)
+    return df.sparkSession.table(table)
+
+
+def reload_table(df: DataFrame, table: str) -> DataFrame:
+    """Empty ``table``, load it with ``df`` and return it.  Its columns, comments,
+    properties and grants stay as declared; a missing table is created."""
     spark = df.sparkSession
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
-            spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:12]}")
-        else:
-            spark.sql(f"DROP TABLE {name}")
-    folder = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists").format("parquet").option("path", folder)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return folder
-
-
-def append_report(df: DataFrame, path: str | None = None, *, jdbc_url: str | None = None,
-                  table: str | None = None, properties: dict | None = None) -> DataFrame:
-    """Append report rows in one commit and return the rows appended.
-
-    Report results are small (a top-k), so their rows are gathered into a
-    single task: one file, or one JDBC transaction.  In a file table each call
-    adds a ``run=`` folder, which readers of the whole table see as a column.
-    """
-    one = df.repartition(1)
-    if jdbc_url:
-        one.write.jdbc(jdbc_url, table, mode="append", properties=properties or {})
-        return df
-    run = f"{path}/run={uuid.uuid4().hex[:12]}"
-    one.write.mode("errorifexists").parquet(run)
-    return df.sparkSession.read.schema(df.schema).parquet(run)
-
-
-def reload_report(df: DataFrame, path: str | None = None, *, jdbc_url: str | None = None,
-                  table: str | None = None, properties: dict | None = None, keep_definition: bool = True,
-                  version: int = 0) -> None:
-    """Replace a report table's rows.
-
-    With ``keep_definition`` a JDBC table is truncated rather than dropped, so
-    its declared columns and grants survive; otherwise it is dropped and
-    recreated.  A file table gets a new committed version (read it with
-    :func:`read_keyed`); earlier versions stay on disk.
-    """
-    one = df.repartition(1)
-    if jdbc_url:
-        props = dict(properties or {})
-        if keep_definition:
-            props["truncate"] = "true"
-        one.write.jdbc(jdbc_url, table, mode="overwrite", properties=props)
+    if spark.catalog.tableExists(table):
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     else:
-        newest = max((v for v, _ in _version_dirs(df.sparkSession, path)), default=-1)
-        _write_version(one, path, max(version, newest + 1))
+        _create(df, table)
+    return spark.table(table)
 
 
-def _version_dirs(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Committed version folders under ``path`` as (version, folder), oldest first.
-
-    One glob over the commit markers finds them all in a single listing.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{_VERSION}*/_SUCCESS"))
-    found = []
-    for status in markers or []:
-        folder = status.getPath().getParent()
-        found.append((int(folder.getName()[len(_VERSION):].split(".")[0]), folder.toString()))
-    return sorted(found)
+def append_report(df: DataFrame, table: str) -> DataFrame:
+    """Append a small report (a top-k) to ``table`` in one commit; returns its rows."""
+    spark = df.sparkSession
+    rows = spark.createDataFrame(df.collect(), df.schema).coalesce(1)
+    if spark.catalog.tableExists(table):
+        rows.select(*spark.table(table).columns).write.insertInto(table)
+    else:
+        _create(rows, table)
+    return rows
 
 
-def has_versions(spark: SparkSession, path: str) -> bool:
-    """True when a keyed table has at least one committed version."""
-    return bool(_version_dirs(spark, path))
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None) -> None:
+    """Write a small report to a database table in one transaction.  Mode
+    ``overwrite`` empties the table and keeps its definition."""
+    df.repartition(1).write.jdbc(url, table, mode=mode, properties={"truncate": "true", **(properties or {})})
 
 
-def _write_version(df: DataFrame, path: str, version: int) -> str:
-    out = f"{path}/{_VERSION}{version:012d}.{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(out)
-    return out
+def _folders(spark: SparkSession, path: str) -> list[int]:
+    """The versions from which the folders of a keyed table hold its changes."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = files.globStatus(hadoop.Path(f"{path}/{_FROM}*/_SUCCESS")) or []
+    return sorted(int(s.getPath().getParent().getName()[len(_FROM):]) for s in done)
 
 
-def _children(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, str]]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(prefix):
-            out.append((name[len(prefix):], status.getPath().toString()))
-    return out
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """True once something was written to a keyed table."""
+    return bool(_folders(spark, path))
 
 
-def _partition_dirs(spark: SparkSession, path: str, before: int | None = None) -> dict[str, str] | None:
-    """Newest committed folder of each partition, or None for an unpartitioned table."""
-    versions = [d for d in _version_dirs(spark, path) if before is None or d[0] < before]
-    if not versions:
+def _newest(spark: SparkSession, path: str, before: int | None, partitions: list | None) -> DataFrame | None:
+    """The newest change (key, value, version) of each key, deletions included."""
+    folders = [v for v in _folders(spark, path) if before is None or v <= before]
+    if not folders:
         return None
-    newest: dict[str, str] = {}
-    partitioned = None
-    for _, folder in versions:
-        parts = _children(spark, folder, _PART + "=")
-        if partitioned is None:
-            partitioned = bool(parts) or not _children(spark, folder, "part-")
-        newest.update(dict(parts))
-    return newest if partitioned else None
-
-
-def read_keyed(spark: SparkSession, path: str, schema, before: int | None = None,
-               partitions: list | None = None) -> DataFrame:
-    """The newest committed content of a keyed table (versions older than ``before``).
-
-    For a partitioned table, ``partitions`` limits the read to those values.
-    """
-    parts = _partition_dirs(spark, path, before)
-    if parts is None:
-        versions = [d for d in _version_dirs(spark, path) if before is None or d[0] < before]
-        if not versions:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(versions[-1][1])
-    wanted = parts if partitions is None else {k: v for k, v in parts.items() if k in {str(p) for p in partitions}}
-    if not wanted:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*wanted.values())
-
-
-def upsert_by_key(updates: DataFrame, path: str, keys: list[str], version: int, where=None,
-                  partition_by: str | None = None) -> DataFrame:
-    """Publish the newest value per key, leaving other keys as they were.
-
-    The new version is the previous one minus the updated keys, plus the
-    updates, optionally pruned to rows meeting ``where``.  Writing the same
-    updates under the same version again yields the same table, so a replayed
-    micro-batch changes nothing.
-
-    With ``partition_by`` (one of ``keys``), only the partitions the updates
-    touch are merged and written, and the return value holds those
-    partitions; otherwise the whole table is rewritten and returned.
-    """
-    spark = updates.sparkSession
-    if partition_by is None:
-        current = read_keyed(spark, path, updates.schema, before=version)
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        if where is not None:
-            merged = merged.where(where)
-        return spark.read.schema(updates.schema).parquet(_write_version(merged, path, version))
-    # The touched partition values are a handful of days: a small list.
-    touched = [r[0] for r in updates.select(F.col(partition_by).cast("string")).distinct().collect()]
-    current = read_keyed(spark, path, updates.schema, before=version, partitions=touched)
-    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    if where is not None:
-        merged = merged.where(where)
-    return _write_partitioned(merged, path, version, partition_by)
-
-
-def _write_partitioned(rows: DataFrame, path: str, version: int, partition_by: str) -> DataFrame:
-    out = f"{path}/{_VERSION}{version:012d}.{uuid.uuid4().hex[:12]}"
-    # Rebalance by partition: adaptive execution groups each partition's rows
-    # into right-sized tasks, splitting a large day and merging small ones,
-    # so each day gets a few files rather than one per upstream task.
-    (rows.withColumn(_PART, F.col(partition_by).cast("string"))
-     .hint("rebalance", _PART)
-     .write.mode("errorifexists").partitionBy(_PART).parquet(out))
-    return rows.sparkSession.read.schema(rows.schema).parquet(out).select(*rows.columns)
-
-
-def add_counts(deltas: DataFrame, path: str, keys: list[str], version: int, count: str = "click_count",
+    rows = spark.read.parquet(f"{path}/{_FROM}{folders[-1]:012d}")
+    if before is not None:
+        rows = rows.where(F.col("version") < before)
+    if partitions is not None and _PART in rows.columns:
+        rows = rows.where(F.col(_PART).cast("string").isin([str(p) for p in partitions]))
+    last = F.max(F.struct("version", "value")).alias("last")
+    return rows.groupBy("key").agg(last).select("key", "last.value", "last.version")
+
+
+def read_keyed(spark: SparkSession, path: str, schema, before: int | None = None, partitions: list | None = None) -> DataFrame:
+    """The content of a keyed table, or what it was before version ``before``.
+
+    ``partitions`` limits the read to those values of the column that the table
+    is partitioned by."""
+    empty = spark.createDataFrame([], schema)
+    rows = _newest(spark, path, before, partitions)
+    if rows is None:
+        return empty
+    keys = rows.schema["key"].dataType.names
+    return rows.where(F.col("value").isNotNull()).select(*(F.col(f"{'key' if c in keys else 'value'}.{c}").alias(c) for c in empty.columns))
+
+
+def upsert(changes: DataFrame, path: str, keys: list[str], version: int, partition_by: str | None = None,
+           deleted: DataFrame | None = None, keep=None) -> None:
+    """Set the values of the keys in ``changes`` and remove the keys in ``deleted``.
+
+    Only these rows are written.  Writing them again under the same version
+    changes nothing.  With ``partition_by`` (one of ``keys``), reads can be
+    limited to some of its values.  Rows that don't meet ``keep`` (a condition on
+    the key's columns) are left behind when the table is next compacted."""
+    spark = changes.sparkSession
+    values = [c for c in changes.columns if c not in keys] or [F.lit(True).alias("present")]
+    rows = changes.select(F.struct(*keys).alias("key"), F.struct(*values).alias("value"))
+    if deleted is not None:
+        rows = rows.unionByName(deleted.select(F.struct(*keys).alias("key"), F.lit(None).cast(rows.schema["value"].dataType).alias("value")))
+    rows = rows.withColumn("version", F.lit(version).cast("long"))
+
+    def write(df: DataFrame, start: int) -> None:
+        if start == version and df.isEmpty():  # a folder needs rows to have columns
+            return
+        if partition_by:
+            df = df.withColumn(_PART, F.col(f"key.{partition_by}").cast("string")).hint("rebalance", _PART)
+        df.write.mode("append").partitionBy(*([_PART] if partition_by else [])).parquet(f"{path}/{_FROM}{start:012d}")
+
+    folders = [v for v in _folders(spark, path) if v <= version]
+    start = folders[-1] if folders else version
+    if version - start >= COMPACT_EVERY:
+        # What was there before this version: a replay of this batch finds it unchanged.
+        old = _newest(spark, path, version, None).where(F.col("value").isNotNull())
+        old = old.where(keep) if keep is not None else old
+        write(old, version)
+        start = version
+    write(rows, start)
+
+
+def publish(rows: DataFrame, path: str, keys: list[str], version: int, partition_by: str | None = None) -> None:
+    """Make ``rows`` the whole content of a keyed table: keys not among them go."""
+    rows = rows.persist()
+    now = read_keyed(rows.sparkSession, path, rows.schema, before=version)
+    same = F.struct(*rows.columns)
+    changed = rows.select(*rows.columns, same.alias("_row")).join(now.select(same.alias("_row")), "_row", "left_anti").select(*rows.columns)
+    upsert(changed, path, keys, version, partition_by, deleted=now.join(rows, keys, "left_anti"))
+    rows.unpersist()
+
+
+def add_counts(added: DataFrame, path: str, keys: list[str], version: int, count: str = "click_count",
                partition_by: str | None = None) -> DataFrame:
-    """Add per-key count increments to a keyed count table; returns the changed rows.
-
-    The base is the newest version older than ``version``, so replaying a
-    batch adds its increments once.  A partitioned table merges only the
-    partitions the increments touch, in one outer join.
-    """
-    spark = deltas.sparkSession
-    if partition_by is None:
-        current = read_keyed(spark, path, deltas.schema, before=version)
-        changed = (deltas.alias("d").join(current.alias("c"), keys, "left")
-                   .select(*keys, (F.col(f"d.{count}") + F.coalesce(F.col(f"c.{count}"), F.lit(0))).alias(count)))
-        upsert_by_key(changed, path, keys, version)
-        return read_keyed(spark, path, deltas.schema).join(deltas.select(*keys), keys, "left_semi")
-    touched = [r[0] for r in deltas.select(F.col(partition_by).cast("string")).distinct().collect()]
-    current = read_keyed(spark, path, deltas.schema, before=version, partitions=touched)
-    merged = (current.alias("c").join(deltas.alias("d"), keys, "full")
-              .select(*keys, (F.coalesce(F.col(f"c.{count}"), F.lit(0))
-                              + F.coalesce(F.col(f"d.{count}"), F.lit(0))).alias(count)))
-    written = _write_partitioned(merged, path, version, partition_by)
-    return written.join(deltas.select(*keys), keys, "left_semi")
-
-
-def add_members(new: DataFrame, path: str, key: str, version: int) -> DataFrame:
-    """Add ids to a durable set; members already present are never removed or repeated."""
-    spark = new.sparkSession
-    current = read_keyed(spark, path, new.select(key).schema, before=version)
-    merged = current.unionByName(new.select(key)).distinct()
-    return spark.read.schema(new.select(key).schema).parquet(_write_version(merged, path, version))
+    """Add counts to those of a keyed table; returns the changed rows, persisted.
+
+    They are added to the counts from before ``version``, so a replayed batch
+    adds its counts once."""
+    spark = added.sparkSession
+    # The touched partition values are a handful of days: a small list.
+    touched = [r[0] for r in added.select(F.col(partition_by).cast("string")).distinct().collect()] if partition_by else None
+    now = read_keyed(spark, path, added.schema, before=version, partitions=touched)
+    changed = (added.alias("a").join(now.alias("n"), keys, "left")
+               .select(*keys, (F.col(f"a.{count}") + F.coalesce(F.col(f"n.{count}"), F.lit(0))).alias(count))).persist()
+    upsert(changed, path, keys, version, partition_by)
+    return changed
 
 
-def read_members(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
-    """All members of a durable set: those a stream added in versions older than
-    ``before``, and those merged from outside, which count at once."""
-    return read_keyed(spark, path, schema, before).unionByName(read_keyed(spark, f"{path}/merged", schema)).distinct()
+def add_members(new: DataFrame, path: str, key: str, version: int) -> None:
+    """Add ids to a durable set; members already present are not written again."""
+    now = read_keyed(new.sparkSession, path, new.select(key).schema, before=version)
+    upsert(new.select(key).distinct().join(now, key, "left_anti"), path, [key], version)
 
 
 def merge_members(new: DataFrame, path: str, key: str) -> DataFrame:
     """Merge ids into a durable set from outside its stream; returns all members.
 
-    Such merges are numbered on their own, each above the newest, so none of
-    them and no batch of a stream can hide another's members."""
-    spark, newest = new.sparkSession, max((v for v, _ in _version_dirs(new.sparkSession, f"{path}/merged")), default=0)
-    add_members(new, f"{path}/merged", key, newest + 1)
+    Such merges have versions of their own, each above the newest."""
+    spark = new.sparkSession
+    add_members(new, f"{path}/merged", key, (newest_version(spark, f"{path}/merged") or 0) + 1)
     return read_members(spark, path, new.select(key).schema)
 
 
-def replace_keyed(rows: DataFrame, path: str, version: int) -> DataFrame:
-    """Publish ``rows`` as the whole new content of a keyed table."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(_write_version(rows, path, version))
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The newest version written to a keyed table."""
+    rows = _newest(spark, path, None, None)
+    return None if rows is None else rows.agg(F.max("version")).first()[0]
+
+
+def read_members(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """All members of a durable set, or those that batch ``before`` of its stream starts from.
+
+    These are what earlier batches added and what was merged from outside by
+    the time the batch first ran, which is noted so that a replay sees the same."""
+    merged = None
+    if before is not None:
+        seen = T.StructType([T.StructField("batch", T.LongType()), T.StructField("merged", T.LongType())])
+        note = read_keyed(spark, f"{path}/seen", seen).where(F.col("batch") == before).first()
+        merged = note["merged"] if note else (newest_version(spark, f"{path}/merged") or 0)
+        if note is None:
+            upsert(spark.createDataFrame([(before, merged)], seen), f"{path}/seen", ["batch"], before, keep=F.col("key.batch") >= before - 1)
+        merged += 1
+    return read_keyed(spark, path, schema, before).unionByName(read_keyed(spark, f"{path}/merged", schema, merged)).distinct()

@@ -2,8 +2,8 @@
 
 Running counts are Structured Streaming aggregations: Spark's state store
 holds them, each micro-batch emits the keys it changed (update mode), and a
-``foreachBatch`` writer publishes those rows to a versioned keyed table.  The
-version is the batch id, so a replayed batch republishes identical rows.
+``foreachBatch`` writer appends those rows to a keyed table.  Their version is
+the batch id, so a replayed batch changes nothing.
 The feed is a folder of Parquet files or any stream with the feed's columns.
 """
 
@@ -18,12 +18,12 @@ from clickmart.functions.formatting import pairs_json
 from clickmart.functions.timeparts import utc_day
 from clickmart.operators import ads
 from clickmart.sources import sinks
-from clickmart.sources.feed import click_validity, open_feed, parse_ad_clicks, typed_click_columns, with_day
+from clickmart.sources.feed import click_validity, open_feed, parse_ad_clicks, trimmed_fields, typed_click_columns, with_day
 from clickmart.streaming.runner import AVAILABLE_NOW, start_file_sink, start_foreach_batch
 
 
 def _clicks(spark: SparkSession, feed: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
-    return parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger))[0]
+    return parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger), need_area=True)[0]
 
 
 def ingest_clicks(spark: SparkSession, feed: str | DataFrame, out: str, checkpoint: str, trigger: str | None = AVAILABLE_NOW,
@@ -34,7 +34,7 @@ def ingest_clicks(spark: SparkSession, feed: str | DataFrame, out: str, checkpoi
     the sink log guarantees a record lands once, also across restarts.
     """
     log = open_feed(spark, feed, max_files_per_trigger)
-    clicks, rejects = parse_ad_clicks(log)
+    clicks, rejects = parse_ad_clicks(log, need_area=True)
     clicks = with_day(clicks).select("offset_id", "event_time", "day", "area", "city_name", "user_id", "ad_id")
     return [
         start_file_sink(clicks, f"{out}/clicks", f"{checkpoint}/clicks", trigger, partition_by=["day"]),
@@ -43,12 +43,12 @@ def ingest_clicks(spark: SparkSession, feed: str | DataFrame, out: str, checkpoi
 
 
 def _publish_counts(counts: DataFrame, table: str, keys: list[str], checkpoint: str, trigger) -> StreamingQuery:
-    """Upsert each batch's changed rows; day-keyed tables rewrite only touched days."""
+    """Append each batch's changed rows; day-keyed tables can be read by day."""
     partition_by = "day" if "day" in keys else None
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        sinks.upsert_by_key(batch, table, keys, batch_id + 1, partition_by=partition_by)
+        sinks.upsert(batch, table, keys, batch_id + 1, partition_by)
         batch.unpersist()
 
     return start_foreach_batch(counts, handler, checkpoint, trigger, output_mode="update")
@@ -86,7 +86,7 @@ def watermarked_geo_stream(spark: SparkSession, feed: str | DataFrame, table: st
     passes their end; their state is dropped and later clicks for them are
     ignored.
     """
-    clicks = parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger), "arrival_time")[0]
+    clicks = parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger), "arrival_time", need_area=True)[0]
     in_time = F.col("arrival_time") <= F.col("event_time") + F.expr(f"INTERVAL {delay}")
     clicks = clicks.where(F.coalesce(in_time, F.lit(True))).withWatermark("event_time", delay)
     counts = (clicks.groupBy(F.window("event_time", "1 day"), "area", "city_name", "ad_id")
@@ -95,6 +95,15 @@ def watermarked_geo_stream(spark: SparkSession, feed: str | DataFrame, table: st
     return _publish_counts(counts, table, ["day", "area", "city_name", "ad_id"], checkpoint, trigger)
 
 
+def rerank(spark: SparkSession, changed: DataFrame, counts_table: str, schema, n: int = 3) -> DataFrame:
+    """The ``n`` leading ads of every (day, area) in ``changed``, from the table's counts."""
+    groups = changed.select("day", "area").distinct()
+    days = [r[0] for r in groups.select(F.col("day").cast("string")).distinct().collect()]
+    counts = sinks.read_keyed(spark, counts_table, schema, partitions=days).join(groups, ["day", "area"], "left_semi")
+    counts = counts.groupBy("day", "area", "ad_id").agg(F.sum("click_count").alias("click_count"))
+    return ads.top_ads_json(counts, ["day", "area"], n)
+
+
 def daily_top3_stream(spark: SparkSession, feed: str | DataFrame, table: str, counts_table: str, checkpoint: str, n: int = 3,
                       trigger: str | None = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per (day, area), the ``n`` most clicked ads as JSON, re-ranked over merged counts.
@@ -108,10 +117,9 @@ def daily_top3_stream(spark: SparkSession, feed: str | DataFrame, table: str, co
     def handler(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         batch.persist()
-        merged = sinks.upsert_by_key(batch, counts_table, ["day", "area", "ad_id"], version, partition_by="day")
-        touched = batch.select("day", "area").distinct()
-        ranked = ads.top_ads_json(merged.join(touched, ["day", "area"], "left_semi"), ["day", "area"], n).persist()
-        sinks.upsert_by_key(ranked, table, ["day", "area"], version, partition_by="day")
+        sinks.upsert(batch, counts_table, ["day", "area", "ad_id"], version, "day")
+        ranked = rerank(spark, batch, counts_table, batch.schema, n).persist()
+        sinks.upsert(ranked, table, ["day", "area"], version, "day")
         ranked.unpersist()
         batch.unpersist()
 
@@ -124,8 +132,7 @@ def batch_top2_stream(spark: SparkSession, feed: str | DataFrame, table: str, ch
 
     Clicks are counted per (day, area, ad) within the batch; an ad clicked on
     two days of one batch can appear twice.  Rows are stamped with the batch
-    id and keyed by (batch id, area), partitioned by batch, so each batch
-    writes only its own rows and a replay republishes the same ones.
+    id and keyed by (batch id, area), so each batch writes only its own rows.
     """
     clicks = with_day(_clicks(spark, feed, max_files_per_trigger))
 
@@ -137,7 +144,7 @@ def batch_top2_stream(spark: SparkSession, feed: str | DataFrame, table: str, ch
                                                      F.col("click_count").alias("n"))))
         rows = (top.groupBy("area").agg(pairs_json(pairs).alias("ads_json"))
                 .select(F.lit(batch_id).cast("long").alias("batch_id"), "area", "ads_json")).persist()
-        sinks.upsert_by_key(rows, table, ["batch_id", "area"], batch_id + 1, partition_by="batch_id")
+        sinks.upsert(rows, table, ["batch_id", "area"], batch_id + 1)
         rows.unpersist()
 
     return start_foreach_batch(clicks, handler, checkpoint, trigger)
@@ -147,6 +154,18 @@ MINUTE_SCHEMA = T.StructType([T.StructField("ad_id", T.LongType()), T.StructFiel
                               T.StructField("n", T.LongType())])
 
 
+def publish_trend(spark: SparkSession, changed: DataFrame, table: str, minutes_table: str, version: int, minutes: int) -> None:
+    """Store changed minute counts and publish the last hour of all, without idle ads."""
+    newest = changed.select("minute").unionByName(
+        sinks.read_keyed(spark, minutes_table, MINUTE_SCHEMA, before=version).select("minute")).agg(F.max("minute")).first()[0]
+    if newest is None:
+        return
+    cutoff = F.lit(newest) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+    sinks.upsert(changed, minutes_table, ["ad_id", "minute"], version, keep=F.col("key.minute") > cutoff)
+    recent = sinks.read_keyed(spark, minutes_table, MINUTE_SCHEMA).where(F.col("minute") > cutoff)
+    sinks.publish(ads.minute_counts_json(recent, newest, minutes), table, ["ad_id"], version)
+
+
 def last_hour_trend_stream(spark: SparkSession, feed: str | DataFrame, table: str, minutes_table: str, checkpoint: str,
                            minutes: int = 60, trigger: str | None = "50 seconds",
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -163,15 +182,8 @@ def last_hour_trend_stream(spark: SparkSession, feed: str | DataFrame, table: st
                   .select("ad_id", F.col("window.start").alias("minute"), "n"))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
         batch.persist()
-        previous = sinks.read_keyed(spark, minutes_table, MINUTE_SCHEMA, before=version)
-        newest = previous.select("minute").unionByName(batch.select("minute")).agg(F.max("minute")).first()[0]
-        if newest is not None:
-            cutoff = F.lit(newest) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
-            recent = sinks.upsert_by_key(batch, minutes_table, ["ad_id", "minute"], version,
-                                         where=F.col("minute") > cutoff)
-            sinks.replace_keyed(ads.minute_counts_json(recent, newest, minutes), table, version)
+        publish_trend(spark, batch, table, minutes_table, batch_id + 1, minutes)
         batch.unpersist()
 
     return start_foreach_batch(per_minute, handler, checkpoint, trigger, output_mode="update")
@@ -185,11 +197,11 @@ def dedup_stream(spark: SparkSession, feed: str | DataFrame, table: str, checkpo
     store, so the answer does not depend on arrival order within or across
     batches.
     """
-    log = open_feed(spark, feed, max_files_per_trigger).where(click_validity())
-    parts = F.split("value", ",")
-    keys = [F.trim(F.get(parts, i)).alias(f"f{i}") for i in range(5)]
+    log = open_feed(spark, feed, max_files_per_trigger).where(click_validity(need_area=True))
+    fields = trimmed_fields()
+    keys = [field.alias(f"f{i}") for i, field in enumerate(fields)]
     # The click day follows from the first field, so equal lines share a day.
-    day = utc_day(F.timestamp_millis(F.trim(F.get(parts, 0)).cast("bigint"))).alias("day")
+    day = utc_day(F.timestamp_millis(fields[0].cast("bigint"))).alias("day")
     firsts = log.groupBy(day, *keys).agg(F.min("offset_id").alias("offset_id"))
     return _publish_counts(firsts, table, ["day", *[f"f{i}" for i in range(5)]], checkpoint, trigger)
 
@@ -209,14 +221,14 @@ def top_ads_stream(spark: SparkSession, feed: str | DataFrame, table: str, total
     Per-ad counts are exact running counts in the state store (one entry per
     ad), so the published list is exact; the total is the sum of those counts.
     """
-    totals = ads.ad_totals(_clicks(spark, feed, max_files_per_trigger))
+    totals = ads.ad_totals(parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger))[0])
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         batch.persist()
-        merged = sinks.upsert_by_key(batch, totals_table, ["ad_id"], version).persist()
-        sinks.replace_keyed(ads.heavy_hitters(merged, support), table, version)
-        merged.unpersist()
+        sinks.upsert(batch, totals_table, ["ad_id"], version)
+        totals_now = sinks.read_keyed(spark, totals_table, batch.schema)
+        sinks.publish(ads.heavy_hitters(totals_now, support), table, ["ad_id"], version)
         batch.unpersist()
 
     return start_foreach_batch(totals, handler, checkpoint, trigger, output_mode="update")

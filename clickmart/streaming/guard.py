@@ -1,11 +1,11 @@
 """Blacklist guard: block abusive users and keep their clicks out of the reports.
 
 A streaming plan cannot read its own output, so the feedback loop runs in
-``foreachBatch`` over tables versioned by batch: batch ``b`` reads the
-blacklist and the per-(user, day, ad) counts of versions before ``b + 1``,
-drops listed users' clicks, adds the accepted clicks' counts, flags users
-whose count reached the threshold and writes version ``b + 1`` of each table.
-A replayed batch starts from the same versions and writes the same rows.
+``foreachBatch`` over keyed tables: batch ``b`` reads the blacklist and the
+per-(user, day, ad) counts from before version ``b + 1``, drops listed users'
+clicks, adds the accepted clicks' counts, and lists users whose count reached
+the threshold under version ``b + 1``.  A replayed batch starts from the same
+rows and changes nothing, also if others were blacklisted by hand meanwhile.
 A flagged user is blocked from the next batch on, for every ad and day.
 """
 
@@ -20,7 +20,7 @@ from clickmart.functions.timeparts import utc_minute_start
 from clickmart.operators import ads
 from clickmart.sources import sinks
 from clickmart.sources.feed import open_feed, parse_ad_clicks, with_day
-from clickmart.streaming.ad_streams import MINUTE_SCHEMA
+from clickmart.streaming.ad_streams import MINUTE_SCHEMA, publish_trend, rerank
 from clickmart.streaming.runner import start_foreach_batch
 
 MEMBERS = T.StructType([T.StructField("user_id", T.LongType())])
@@ -29,9 +29,9 @@ GEO_KEYS = ["day", "area", "city_name", "ad_id"]
 
 
 def seed_blacklist(existing: DataFrame, table: str) -> None:
-    """Start the durable blacklist from ``existing`` (version 0) if it has no version yet."""
+    """Start the durable blacklist from ``existing`` (version 0) if it has no rows yet."""
     spark = existing.sparkSession
-    if not sinks.has_versions(spark, table):
+    if not sinks.has_rows(spark, table):
         sinks.add_members(ads.blacklisted_users(existing), table, "user_id", 0)
 
 
@@ -46,9 +46,7 @@ def guard_batch(batch: DataFrame, version: int, blacklist_table: str, counts_tab
 
     The blacklist can be far larger than a batch, so it is probed with the
     batch's own user ids: the (size-checked) id set is broadcast and the
-    blacklist scan keeps only listed users of this batch, so no part of the
-    blacklist is shuffled.  The blacklist gets a new version only when
-    someone is newly flagged.
+    blacklist scan keeps only listed users of this batch.
     """
     spark = batch.sparkSession
     listed = sinks.read_members(spark, blacklist_table, MEMBERS, before=version)
@@ -59,10 +57,9 @@ def guard_batch(batch: DataFrame, version: int, blacklist_table: str, counts_tab
     deltas = ads.user_ad_daily_counts(accepted).persist()
     changed = sinks.add_counts(deltas, counts_table, COUNT_KEYS, version, partition_by="day")
     flagged = changed.where(F.col("click_count") >= threshold).select("user_id").distinct().persist()
-    if not flagged.isEmpty():
-        sinks.add_members(flagged, blacklist_table, "user_id", version)
-    flagged.unpersist()
-    deltas.unpersist()
+    sinks.add_members(flagged, blacklist_table, "user_id", version)
+    for df in (flagged, changed, deltas):
+        df.unpersist()
     users.unpersist()
     return accepted
 
@@ -72,7 +69,7 @@ def guard_stream(spark: SparkSession, feed: str | DataFrame, blacklist: DataFram
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Run the guard over the feed, keeping the blacklist table current."""
     seed_blacklist(blacklist, blacklist_table)
-    clicks = parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger))[0]
+    clicks = parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger), need_area=True)[0]
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -92,7 +89,7 @@ def guarded_reports_stream(spark: SparkSession, feed: str | DataFrame, blacklist
     only.
     """
     seed_blacklist(blacklist, f"{out}/blacklist")
-    clicks = parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger))[0]
+    clicks = parse_ad_clicks(open_feed(spark, feed, max_files_per_trigger), need_area=True)[0]
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -100,24 +97,14 @@ def guarded_reports_stream(spark: SparkSession, feed: str | DataFrame, blacklist
         accepted = with_day(guard_batch(batch, version, f"{out}/blacklist", f"{out}/user_counts", threshold)).persist()
         geo_delta = accepted.groupBy(*GEO_KEYS).agg(F.count(F.lit(1)).alias("click_count"))
         geo = sinks.add_counts(geo_delta, f"{out}/geo_counts", GEO_KEYS, version, partition_by="day")
-        touched = geo.select("day", "area").distinct()
-        days = [r[0] for r in touched.select(F.col("day").cast("string")).distinct().collect()]
-        day_geo = sinks.read_keyed(spark, f"{out}/geo_counts", geo_delta.schema, partitions=days)
-        area_counts = (day_geo.join(touched, ["day", "area"], "left_semi")
-                       .groupBy("day", "area", "ad_id").agg(F.sum("click_count").alias("click_count")))
-        sinks.upsert_by_key(ads.top_ads_json(area_counts, ["day", "area"], 3), f"{out}/area_top3",
-                            ["day", "area"], version, partition_by="day")
-        minute_delta = (accepted.groupBy("ad_id", utc_minute_start("event_time").alias("minute"))
-                        .agg(F.count(F.lit(1)).alias("n")))
-        previous = sinks.read_keyed(spark, f"{out}/minutes", MINUTE_SCHEMA, before=version)
-        newest = previous.select("minute").unionByName(minute_delta.select("minute")).agg(F.max("minute")).first()[0]
-        if newest is not None:
-            merged = (minute_delta.alias("d").join(previous.alias("p"), ["ad_id", "minute"], "left")
-                      .select("ad_id", "minute", (F.col("d.n") + F.coalesce(F.col("p.n"), F.lit(0))).alias("n")))
-            cutoff = F.lit(newest) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
-            recent = sinks.upsert_by_key(merged, f"{out}/minutes", ["ad_id", "minute"], version,
-                                         where=F.col("minute") > cutoff)
-            sinks.replace_keyed(ads.minute_counts_json(recent, newest, minutes), f"{out}/trend", version)
+        sinks.upsert(rerank(spark, geo, f"{out}/geo_counts", geo_delta.schema), f"{out}/area_top3", ["day", "area"], version, "day")
+        geo.unpersist()
+        minutes_now = (accepted.groupBy("ad_id", utc_minute_start("event_time").alias("minute")).agg(F.count(F.lit(1)).alias("n")))
+        changed = sinks.read_keyed(spark, f"{out}/minutes", MINUTE_SCHEMA, before=version).unionByName(minutes_now)
+        changed = (changed.join(minutes_now.select("ad_id", "minute"), ["ad_id", "minute"], "left_semi")
+                   .groupBy("ad_id", "minute").agg(F.sum("n").alias("n"))).persist()
+        publish_trend(spark, changed, f"{out}/trend", f"{out}/minutes", version, minutes)
+        changed.unpersist()
         accepted.unpersist()
         batch.unpersist()
 

@@ -25,7 +25,7 @@ def scratch():
 @pytest.fixture(scope="session")
 def spark(scratch):
     from clickmart.session import build_session
-    session = build_session("clickmart-tests", master="local[8]", conf={"spark.sql.shuffle.partitions": "8"})
+    session = build_session("clickmart-tests", master="local[8]", conf={"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))

@@ -7,7 +7,7 @@ import time
 import pytest
 
 from clickmart.__main__ import jobs, parameter
-from clickmart.plans import actions_jobs, ad_jobs
+from clickmart.plans import actions_jobs, ad_jobs, product_jobs, session_jobs
 from clickmart.sources import sinks
 from clickmart.sources.tables import AD_CLICK_LOG
 from clickmart.streaming import ad_streams, guard
@@ -62,19 +62,56 @@ def test_late_click_on_an_open_day_is_dropped(spark, scratch):
 
 
 def test_report_returns_only_the_rows_of_its_run(spark, data_dir, scratch):
-    path = f"{scratch}/report_{time.time_ns()}"
+    table = f"report_{time.time_ns()}"
     for _ in range(2):
-        assert actions_jobs.category_top10_report(spark, os.path.join(data_dir, "sf0.001"), report_path=path).count() == 10
-    assert spark.read.parquet(path).count() == 20
+        assert actions_jobs.category_top10_report(spark, os.path.join(data_dir, "sf0.001"), table=table).count() == 10
+    assert spark.table(table).count() == 20
 
 
-def test_replacing_a_managed_table_keeps_its_rows(spark, scratch):
-    name = f"managed_{time.time_ns()}"
-    spark.range(3).write.saveAsTable(name)
-    sinks.replace_table(spark.range(5), name, scratch)
-    assert spark.table(name).count() == 5
-    old = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}_replaced_")]
-    assert len(old) == 1 and spark.table(old[0]).count() == 3
+def test_replaced_table_leaves_no_copies(spark, scratch):
+    name = f"replaced_{time.time_ns()}"
+    for rows in (3, 5):
+        assert sinks.replace_table(spark.range(rows), name).count() == rows
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith(name)] == [name]
+    assert [f for f in os.listdir(f"{scratch}/warehouse") if f.startswith(name)] == [name]
+
+
+def test_files_without_a_table_are_left_alone(spark, scratch):
+    name = f"stray_{time.time_ns()}"
+    spark.range(7).write.parquet(f"{scratch}/warehouse/{name}")  # as a catalog that forgets its tables leaves them
+    assert sinks.replace_table(spark.range(2), name).count() == 2
+    assert spark.read.parquet(f"{scratch}/warehouse/{name}").count() == 7
+
+
+def test_reloaded_report_keeps_its_definition(spark, data_dir):
+    name = f"conversion_{time.time_ns()}"
+    spark.sql(f"CREATE TABLE {name} (hop STRING COMMENT 'from-to', task_id STRING, hop_count BIGINT, visit_count BIGINT, "
+              "rate DOUBLE, rate_pct STRING) USING parquet COMMENT 'page flow' TBLPROPERTIES ('team' = 'web')")
+    for task in ("1", "2"):
+        rows = session_jobs.page_conversion_report(spark, os.path.join(data_dir, "sf0.001"), task, table=name).collect()
+        assert rows and {r.task_id for r in rows} == {task} and all("-" in r.hop for r in rows)
+    assert spark.catalog.listColumns(name)[0].description == "from-to"
+    assert "team=web" in str(spark.sql(f"DESCRIBE EXTENDED {name}").collect())
+
+
+def test_top_products_table_holds_the_newest_run(spark, data_dir):
+    name = f"top3_{time.time_ns()}"
+    first, second = (product_jobs.area_top3_products_report(spark, os.path.join(data_dir, "sf0.001"), table=name).collect() for _ in range(2))
+    assert sorted(first) == sorted(second) == sorted(spark.table(name).collect())
+
+
+def test_replayed_guard_batch_ignores_later_merges(spark, root, scratch):
+    table, counts = f"{scratch}/guard_{time.time_ns()}", f"{scratch}/counts_{time.time_ns()}"
+    batch = spark.createDataFrame([(k, datetime.datetime(2026, 3, 1), "华北", "北京", u, 7) for k, u in enumerate([1, 2, 9, 9])],
+                                  "offset_id long, event_time timestamp, area string, city_name string, user_id long, ad_id long")
+    assert sorted(r.user_id for r in guard.guard_batch(batch, 1, table, counts, 3).collect()) == [1, 2, 9, 9]
+    ad_jobs.blacklist_merge(spark, root([1, 1], []), threshold=2, table_path=table)
+    for _ in range(2):  # the same batch again: accepted as before, and counted once
+        assert sorted(r.user_id for r in guard.guard_batch(batch, 1, table, counts, 3).collect()) == [1, 2, 9, 9]
+    assert sorted(r.user_id for r in guard.guard_batch(batch, 2, table, counts, 3).collect()) == [2, 9, 9]
+    now = sinks.read_keyed(spark, counts, "day date, user_id long, ad_id long, click_count long")
+    assert sorted((r.user_id, r.click_count) for r in now.collect()) == [(1, 1), (2, 2), (9, 4)]
+    assert sorted(r.user_id for r in sinks.read_members(spark, table, guard.MEMBERS).collect()) == [1, 9]
 
 
 def test_command_line_parameters_keep_their_kind():

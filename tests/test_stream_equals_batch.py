@@ -54,10 +54,10 @@ def test_guard_and_counts_survive_a_restart(spark, scratch, feed_parts):
     geo = sinks.read_keyed(spark, f"{out}/geo", "day date, area string, city_name string, ad_id bigint, "
                                                 "click_count bigint")
     assert sorted(geo.collect()) == sorted(ad_jobs.daily_area_city_ad_counts(spark, root).collect())
-    assert geo.agg(F.sum("click_count")).first()[0] == ad_jobs.parse_ad_clicks(spark, root).count()
+    assert geo.agg(F.sum("click_count")).first()[0] == ad_jobs.parse_ad_clicks(spark, root).where("area <> ''").count()
     totals = sinks.read_keyed(spark, f"{out}/totals", "ad_id bigint, click_count bigint")
     assert sorted(totals.collect()) == sorted(ad_jobs.ad_totals(spark, root).collect())
     uad = sinks.read_keyed(spark, f"{out}/uad", "day date, user_id bigint, ad_id bigint, click_count bigint")
     assert sorted(uad.collect()) == sorted(ad_jobs.user_ad_daily_counts(spark, root).collect())
     top3 = sinks.read_keyed(spark, f"{out}/top3", "day date, area string, ads_json string")
-    assert sorted(top3.collect()) == sorted(ad_jobs.daily_area_top3_ads(spark, root).collect())
+    assert sorted(top3.collect()) == sorted(ad_jobs.daily_area_top3_ads(spark, root).where("area <> ''").collect())

@@ -1,5 +1,7 @@
 """Streams over a feed of separate files: golden answers, restarts and replays."""
 
+import datetime
+import glob
 import os
 import time
 
@@ -17,7 +19,6 @@ from tests.golden import FEED_BATCHES
 
 def write_feed(spark, folder, batches, first_offset=1):
     """One Parquet file per micro-batch, with increasing modification times."""
-    import datetime
     offset = first_offset
     now = time.time() - 1000
     for i, lines in enumerate(batches):
@@ -103,43 +104,47 @@ def test_ingest_resumes_without_loss_or_repeats(spark, scratch):
     assert spark.read.parquet(f"{out}/rejects").count() == 1
 
 
-def test_replayed_upsert_changes_nothing(spark, scratch):
+COUNTS = "day date, ad_id bigint, click_count bigint"
+
+
+def counts_of(spark, path, **read):
+    return sorted((r.day.day, r.ad_id, r.click_count) for r in sinks.read_keyed(spark, path, COUNTS, **read).collect())
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_keyed_table_keeps_the_newest_rows(spark, scratch, monkeypatch, partition_by):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
     path = f"{scratch}/keyed_{time.time_ns()}"
-    base = spark.createDataFrame([(1, 5), (2, 7)], "ad_id bigint, click_count bigint")
-    sinks.upsert_by_key(base, path, ["ad_id"], 1)
-    upd = spark.createDataFrame([(2, 9), (3, 1)], "ad_id bigint, click_count bigint")
-    first = sorted(sinks.upsert_by_key(upd, path, ["ad_id"], 2).collect())
-    again = sorted(sinks.upsert_by_key(upd, path, ["ad_id"], 2).collect())
-    assert first == again == [(1, 5), (2, 9), (3, 1)]
+
+    def rows(*values):
+        return spark.createDataFrame([(datetime.date(2026, 3, d), a, n) for d, a, n in values], COUNTS)
+
+    keys = ["day", "ad_id"]
+    sinks.upsert(rows((1, 1, 5), (2, 1, 7), (2, 2, 1)), path, keys, 1, partition_by)
+    files = len(glob.glob(f"{path}/**/*.parquet", recursive=True))
+    sinks.upsert(rows((2, 2, 4), (3, 9, 1)), path, keys, 2, partition_by)
+    changed = spark.read.parquet(*glob.glob(f"{path}/**/*.parquet", recursive=True)).where("version = 2")
+    assert changed.count() == 2 and files  # only what changed is written
+    for _ in range(2):  # compacts, then replays
+        sinks.upsert(rows((3, 9, 8)), path, keys, 3, partition_by, deleted=rows((1, 1, 0)))
+        assert counts_of(spark, path) == [(2, 1, 7), (2, 2, 4), (3, 9, 8)]
+        assert counts_of(spark, path, before=3) == [(1, 1, 5), (2, 1, 7), (2, 2, 4), (3, 9, 1)]
+    assert len(os.listdir(path)) == 2
+    if partition_by:
+        assert counts_of(spark, path, partitions=["2026-03-02"]) == [(2, 1, 7), (2, 2, 4)]
+    for _ in range(2):
+        sinks.add_counts(rows((3, 9, 2), (4, 1, 1)), path, keys, 4, partition_by=partition_by)
+        assert counts_of(spark, path) == [(2, 1, 7), (2, 2, 4), (3, 9, 10), (4, 1, 1)]
+    for _ in range(2):
+        sinks.publish(rows((4, 1, 1), (5, 5, 5)), path, keys, 5, partition_by)
+        assert counts_of(spark, path) == [(4, 1, 1), (5, 5, 5)]
 
 
 def test_member_merge_is_idempotent(spark, scratch):
     path = f"{scratch}/members_{time.time_ns()}"
-    seed = spark.createDataFrame([(1,), (1,), (2,)], "user_id bigint")
-    sinks.add_members(seed, path, "user_id", 0)
-    new = spark.createDataFrame([(2,), (3,)], "user_id bigint")
-    once = sorted(r.user_id for r in sinks.add_members(new, path, "user_id", 1).collect())
-    twice = sorted(r.user_id for r in sinks.add_members(new, path, "user_id", 2).collect())
-    assert once == twice == [1, 2, 3]
-
-
-def test_partitioned_upsert_rewrites_only_touched_days(spark, scratch):
-    path = f"{scratch}/keyed_days_{time.time_ns()}"
-    schema = "day date, ad_id bigint, click_count bigint"
-    base = spark.sql("SELECT * FROM VALUES (DATE'2026-03-01', 1L, 5L), (DATE'2026-03-02', 1L, 7L), "
-                     "(DATE'2026-03-02', 2L, 1L) AS t(day, ad_id, click_count)")
-    sinks.upsert_by_key(base, path, ["day", "ad_id"], 1, partition_by="day")
-    upd = spark.sql("SELECT * FROM VALUES (DATE'2026-03-02', 2L, 4L), (DATE'2026-03-03', 9L, 1L) "
-                    "AS t(day, ad_id, click_count)")
-    written = sinks.upsert_by_key(upd, path, ["day", "ad_id"], 2, partition_by="day")
-    assert sorted(str(r.day) for r in written.select("day").distinct().collect()) == ["2026-03-02", "2026-03-03"]
-    again = sinks.upsert_by_key(upd, path, ["day", "ad_id"], 2, partition_by="day")
-    assert sorted(again.collect()) == sorted(written.collect())
-    table = sorted((str(r.day), r.ad_id, r.click_count) for r in sinks.read_keyed(spark, path, schema).collect())
-    assert table == [("2026-03-01", 1, 5), ("2026-03-02", 1, 7), ("2026-03-02", 2, 4), ("2026-03-03", 9, 1)]
-    before = sorted((str(r.day), r.ad_id, r.click_count)
-                    for r in sinks.read_keyed(spark, path, schema, before=2).collect())
-    assert before == [("2026-03-01", 1, 5), ("2026-03-02", 1, 7), ("2026-03-02", 2, 1)]
+    for version, ids in enumerate(([1, 1, 2], [2, 3], [2, 3])):
+        sinks.add_members(spark.createDataFrame([(i,) for i in ids], "user_id bigint"), path, "user_id", version)
+    assert sorted(r.user_id for r in sinks.read_keyed(spark, path, guard.MEMBERS).collect()) == [1, 2, 3]
 
 
 def test_batch_top2_ranks_each_batch_alone(spark, scratch, feed):
