@@ -293,3 +293,15 @@ fst AS (SELECT min(offset_id) AS offset_id FROM k
         GROUP BY trim(parts[1]), trim(parts[2]), trim(parts[3]), trim(parts[4]), trim(parts[5]))
 SELECT offset_id, event_time, day, area, city_name, user_id, ad_id FROM c
 WHERE offset_id IN (SELECT offset_id FROM fst)"""
+
+AD_PAYMENT_ATTRIBUTION_SQL = CLICKS_CTE + """
+, a AS (SELECT DISTINCT * FROM user_visit_action),
+pay AS (SELECT action_id, user_id, TRY_CAST(action_time AS TIMESTAMP) AS ts FROM a
+        WHERE NOT (click_category_id IS NOT NULL AND click_category_id <> -1) AND order_category_ids IS NULL AND pay_category_ids IS NOT NULL),
+cr AS (SELECT pay.action_id, pay.user_id, c.ad_id FROM pay JOIN c ON c.user_id = pay.user_id AND c.event_time <= pay.ts
+         AND c.event_time >= pay.ts - INTERVAL 7 DAY
+       QUALIFY row_number() OVER (PARTITION BY pay.action_id ORDER BY c.event_time DESC, c.offset_id DESC) = 1),
+paid AS (SELECT ad_id, count(*) AS payments, count(DISTINCT user_id) AS paying_users FROM cr GROUP BY ad_id),
+n AS (SELECT ad_id, count(*) AS clicks FROM c GROUP BY ad_id)
+SELECT ad_id, clicks, coalesce(payments, 0) AS payments, coalesce(paying_users, 0) AS paying_users, coalesce(payments, 0) / clicks AS payment_rate
+FROM n LEFT JOIN paid USING (ad_id)"""

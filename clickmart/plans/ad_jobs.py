@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import ads
 from clickmart.operators.abuse_model import score_abusers
+from clickmart.operators.daily_abuse import abuse_scores
 from clickmart.session import work_folder
 from clickmart.sources.feed import parse_ad_clicks as parse
 from clickmart.sources.feed import with_day
@@ -131,3 +132,8 @@ def ad_clicks_by_day(spark: SparkSession, root: str) -> DataFrame:
 def abusive_click_model(spark: SparkSession, root: str, test_percent: int = 20) -> DataFrame:
     """Every clicking user scored as a likely abuser, labelled by the blacklist."""
     return score_abusers(_clicks(spark, root), read_table(spark, root, "ad_blacklist"), test_percent)
+
+
+def ad_click_abuse_scores_by_day(spark: SparkSession, root: str, split_day: str = "2026-03-21", cut: float = 0.5) -> DataFrame:
+    """Per day, users whose clicks look like abuse, to review before blocking."""
+    return abuse_scores(_clicks(spark, root), read_table(spark, root, "ad_click_reviews"), split_day, cut)

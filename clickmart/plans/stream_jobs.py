@@ -149,6 +149,14 @@ def guarded_ad_reports_stream(spark: SparkSession, root: str, threshold: int = 1
                             "day date, area string, city_name string, ad_id bigint, click_count bigint")
 
 
+def ad_feed_progress(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Progress per queue partition after all ``messages``, a stream that ends."""
+    base = work_folder(spark, "ad_feed_progress")
+    finish(st.feed_progress_stream(messages, f"{base}/table", f"{base}/_checkpoint", AVAILABLE_NOW))
+    return sinks.read_keyed(spark, f"{base}/table",
+                            "topic_partition int, messages bigint, rejects bigint, last_offset bigint, last_arrival timestamp")
+
+
 def ad_count_upsert(earlier: DataFrame, later: DataFrame, table: str) -> DataFrame:
     """Merge the counts of ``later`` into a table holding ``earlier``'s counts.
 

@@ -63,6 +63,14 @@ AD_BLACKLIST = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+AD_CLICK_REVIEWS = T.StructType([
+    T.StructField("review_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("verdict", T.StringType()),
+    T.StructField("reviewed_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "user_visit_action": USER_VISIT_ACTION,
     "user_info": USER_INFO,
@@ -70,6 +78,7 @@ SCHEMAS = {
     "city_info": CITY_INFO,
     "ad_click_log": AD_CLICK_LOG,
     "ad_blacklist": AD_BLACKLIST,
+    "ad_click_reviews": AD_CLICK_REVIEWS,
 }
 
 

@@ -232,3 +232,18 @@ def top_ads_stream(spark: SparkSession, feed: str | DataFrame, table: str, total
         batch.unpersist()
 
     return start_foreach_batch(totals, handler, checkpoint, trigger, output_mode="update")
+
+
+def feed_progress_stream(messages: DataFrame, table: str, checkpoint: str, trigger: str | None = "10 seconds") -> StreamingQuery:
+    """How far each partition of the click queue has been read, kept current in a keyed table.
+
+    ``messages`` is a stream of queue messages as the Kafka source gives them:
+    value (bytes), partition, offset and timestamp.  Messages that aren't valid
+    clicks count as rejects.  The counts live in the state store, so a restart
+    goes on from the checkpoint and neither order nor batches matter.
+    """
+    valid = click_validity("line")
+    progress = messages.withColumn("line", F.col("value").cast("string")).groupBy(F.col("partition").alias("topic_partition")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(~valid).alias("rejects"), F.max("offset").alias("last_offset"),
+        F.max("timestamp").alias("last_arrival"))
+    return _publish_counts(progress, table, ["topic_partition"], checkpoint, trigger)
