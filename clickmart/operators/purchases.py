@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.kinds import category_kind, product_kind, product_mentions
@@ -60,6 +60,39 @@ def unpaid_orders(actions: DataFrame) -> DataFrame:
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"), F.min("ts").alias("first_ordered_at"), F.max("ts").alias("last_ordered_at")))
 
 
+def customer_value(actions: DataFrame) -> DataFrame:
+    """Every paying user with scores from 1 to 5 for how recently, how often and how much they buy.
+
+    A score says in which fifth of all users a value lies.  It comes from a
+    histogram of the values, so users are never sorted in one task.
+    """
+    checkpoint_root(actions.sparkSession)
+    paid = actions.where(product_kind() == "pay").select("user_id", parse_utc("action_time").alias("ts"), F.size(product_mentions()).alias("n"))
+    users = (paid.where(F.col("ts").isNotNull() & (F.col("n") > 0)).groupBy("user_id")
+             .agg(F.max("ts").alias("last_paid_at"), F.count(F.lit(1)).alias("payments"), F.sum("n").alias("products"))).checkpoint()
+    total = users.count()
+    for value, score in (("last_paid_at", "recency"), ("payments", "frequency"), ("products", "volume")):
+        users = fifths(users, value, score, total)
+    return users.select("user_id", "last_paid_at", "payments", "products", "recency", "frequency", "volume")
+
+
+def fifths(df: DataFrame, value: str, name: str, total: int) -> DataFrame:
+    """Add ``name``: 1 + 5 x the share of the ``total`` rows with a smaller ``value``, rounded down.
+
+    Equal values share a score.  Values are counted per range first, so only
+    the few range totals are added up in one place."""
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.repartitionByRange(value).withColumn("_range", F.spark_partition_id()).checkpoint()
+    ranges = counts.groupBy("_range").agg(F.sum("_n").alias("_in"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("_range", F.coalesce(F.sum("_in").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    smaller = F.coalesce(F.sum("_n").over(within), F.lit(0))
+    scores = (counts.withColumn("_smaller", smaller).join(F.broadcast(ranges), "_range")
+              .select(value, (1 + F.floor(5 * (F.col("_smaller") + F.col("_before")) / F.lit(total))).cast("int").alias(name)))
+    return df.join(scores, value)
+
+
 def ad_attribution(clicks: DataFrame, actions: DataFrame, window: Column | None = None, **slicing) -> DataFrame:
     """Per ad, its clicks and the payments credited to it.
 
@@ -106,3 +139,15 @@ SELECT user_id, product_id, count(*) AS orders, min(ts) AS first_ordered_at, max
 FROM m o WHERE ordered AND NOT EXISTS (SELECT 1 FROM m p WHERE NOT p.ordered AND p.user_id = o.user_id
   AND p.product_id = o.product_id AND p.ts >= o.ts)
 GROUP BY user_id, product_id"""
+
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM user_visit_action),
+l AS (SELECT user_id, TRY_CAST(action_time AS TIMESTAMP) AS ts,
+             len(list_filter(string_split(pay_product_ids, ','), lambda t: TRY_CAST(trim(t) AS BIGINT) IS NOT NULL)) AS n
+      FROM a WHERE NOT (click_product_id IS NOT NULL AND click_product_id > -1) AND order_product_ids IS NULL AND pay_product_ids IS NOT NULL),
+u AS (SELECT user_id, max(ts) AS last_paid_at, count(*) AS payments, CAST(sum(n) AS BIGINT) AS products FROM l
+      WHERE ts IS NOT NULL AND n > 0 GROUP BY user_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_paid_at) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY payments) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY products) - 1) // count(*) OVER () AS INTEGER) AS volume
+FROM u"""

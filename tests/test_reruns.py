@@ -7,7 +7,7 @@ import time
 import pytest
 
 from clickmart.__main__ import jobs, parameter
-from clickmart.plans import actions_jobs, ad_jobs, product_jobs, session_jobs
+from clickmart.plans import actions_jobs, ad_jobs, nightly, product_jobs, session_jobs
 from clickmart.sources import sinks
 from clickmart.sources.tables import AD_CLICK_LOG
 from clickmart.streaming import ad_streams, guard
@@ -114,6 +114,19 @@ def test_replayed_guard_batch_ignores_later_merges(spark, root, scratch):
     assert sorted(r.user_id for r in sinks.read_members(spark, table, guard.MEMBERS).collect()) == [1, 9]
 
 
+def test_nightly_run_refreshes_all_reports(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    first = nightly.nightly_reports(spark, root, "a").collect()
+    second = nightly.nightly_reports(spark, root, "b").collect()
+    assert {r.task_id for r in second} == {"b"} and sorted(r[1:] for r in first) == sorted(r[1:] for r in second)
+    sizes = {name: sum(r.report == name for r in second) for name in {r.report for r in second}}
+    assert len(sizes) == 4 and sizes["category_top10_report"] == 10 and sizes["category_session_top20_report"] == 20
+    assert {r.task_id for r in spark.table("page_conversion").select("task_id").collect()} == {"b"}
+    kept = spark.table("category_top10").where("task_id IN ('a', 'b')").groupBy("task_id").count().collect()
+    assert {r["task_id"]: r["count"] for r in kept} == {"a": 10, "b": 10}
+    assert spark.table("area_top3_products").count() == sizes["area_top3_products_report"]
+
+
 def test_command_line_parameters_keep_their_kind():
     job = jobs()["category_top10_with_conditions"]
     assert parameter(job, "task_id", "007") == "007" and parameter(job, "task_id", "1e3") == "1e3"
