@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from clickmart.plans import actions_jobs, ad_jobs, product_jobs, session_jobs, stream_jobs, warehouse_jobs
+from clickmart.plans import actions_jobs, ad_jobs, nightly, product_jobs, purchase_jobs, session_jobs, stream_jobs, warehouse_jobs
 from clickmart.session import build_session
 
-MODULES = (actions_jobs, session_jobs, product_jobs, ad_jobs, warehouse_jobs, stream_jobs)
+MODULES = (actions_jobs, session_jobs, product_jobs, ad_jobs, purchase_jobs, warehouse_jobs, stream_jobs, nightly)
 
 
 def jobs() -> dict:

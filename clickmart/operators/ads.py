@@ -57,6 +57,27 @@ def merge_blacklist(existing: DataFrame, new_members: DataFrame) -> DataFrame:
     return existing.select("user_id").unionByName(new_members.select("user_id")).distinct()
 
 
+def billable_clicks(log: DataFrame, blacklist: DataFrame, threshold: int = 100) -> DataFrame:
+    """Per day and ad: all clicks, retries, clicks of blocked users, and those to charge for.
+
+    Of equal lines the first record counts and the others are retries, so each
+    distinct line is judged once.  A user is blocked from the time on the
+    blacklist, and after the click that made ``threshold`` on one ad and day.
+    """
+    lines = (log.where(click_validity()).groupBy(*[field.alias(f"_f{i}") for i, field in enumerate(trimmed_fields())])
+             .agg(F.min("offset_id").alias("offset_id"), F.min_by("value", "offset_id").alias("value"), F.count(F.lit(1)).alias("n")))
+    clicks = with_day(lines.select("offset_id", "n", *typed_click_columns()))
+    listed = blacklist.groupBy("user_id").agg(F.min("blocked_at").alias("blocked_at"))
+    valid = log.where(click_validity()).select("offset_id", *typed_click_columns())
+    flagged = abuser_first_flag(valid, threshold).select("user_id", "flagged_at", F.col("offset_id").alias("flag"))
+    users = listed.join(flagged, "user_id", "full")
+    later = F.struct("event_time", "offset_id") > F.struct(F.col("flagged_at").alias("event_time"), F.col("flag").alias("offset_id"))
+    blocked = F.coalesce(F.col("blocked_at") <= F.col("event_time"), F.lit(False)) | (F.col("flag").isNotNull() & later)
+    return (clicks.join(users, "user_id", "left").groupBy("day", "ad_id")
+            .agg(F.sum("n").alias("clicks"), F.sum(F.col("n") - 1).alias("retries"), F.count_if(blocked).alias("blocked"),
+                 F.count_if(~blocked).alias("billable")))
+
+
 def daily_area_city_ad_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per (day, area, city, ad)."""
     return (with_day(clicks).groupBy("day", "area", "city_name", "ad_id")
@@ -305,3 +326,15 @@ paid AS (SELECT ad_id, count(*) AS payments, count(DISTINCT user_id) AS paying_u
 n AS (SELECT ad_id, count(*) AS clicks FROM c GROUP BY ad_id)
 SELECT ad_id, clicks, coalesce(payments, 0) AS payments, coalesce(paying_users, 0) AS paying_users, coalesce(payments, 0) / clicks AS payment_rate
 FROM n LEFT JOIN paid USING (ad_id)"""
+
+BILLABLE_AD_CLICKS_SQL = ABUSER_FIRST_FLAG_SQL.replace("SELECT user_id, day, ad_id, event_time AS flagged_at, offset_id FROM fl WHERE o = 1", "") + """
+, g AS (SELECT user_id, event_time AS flagged_at, offset_id AS flag FROM fl WHERE o = 1),
+b AS (SELECT user_id, min(blocked_at) AS blocked_at FROM ad_blacklist GROUP BY user_id),
+k AS (SELECT c.*, row_number() OVER (PARTITION BY trim(parts[1]), trim(parts[2]), trim(parts[3]), trim(parts[4]), trim(parts[5])
+                                     ORDER BY offset_id) > 1 AS retry FROM c JOIN p USING (offset_id)),
+o AS (SELECT day, ad_id, CASE WHEN retry THEN 'retry' WHEN blocked_at <= event_time OR event_time > flagged_at
+               OR (event_time = flagged_at AND offset_id > flag) THEN 'blocked' ELSE 'billable' END AS outcome
+      FROM k LEFT JOIN b USING (user_id) LEFT JOIN g USING (user_id))
+SELECT day, ad_id, count(*) AS clicks, count(*) FILTER (WHERE outcome = 'retry') AS retries,
+       count(*) FILTER (WHERE outcome = 'blocked') AS blocked, count(*) FILTER (WHERE outcome = 'billable') AS billable
+FROM o GROUP BY day, ad_id"""

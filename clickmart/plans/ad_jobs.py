@@ -137,3 +137,8 @@ def abusive_click_model(spark: SparkSession, root: str, test_percent: int = 20)
 def ad_click_abuse_scores_by_day(spark: SparkSession, root: str, split_day: str = "2026-03-21", cut: float = 0.5) -> DataFrame:
     """Per day, users whose clicks look like abuse, to review before blocking."""
     return abuse_scores(_clicks(spark, root), read_table(spark, root, "ad_click_reviews"), split_day, cut)
+
+
+def billable_ad_clicks(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
+    """Clicks to charge advertisers for, per day and ad, without retries and blocked users."""
+    return ads.billable_clicks(read_table(spark, root, "ad_click_log"), read_table(spark, root, "ad_blacklist"), threshold)

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.functions.text import fold_keyword
-from clickmart.operators import purchases, recommendations, visitors
+from clickmart.operators import ads, purchases, recommendations, visitors
 from clickmart.operators.daily_abuse import abuse_scores
 from clickmart.operators import sequences as seq
-from clickmart.sources.tables import AD_CLICK_REVIEWS, USER_VISIT_ACTION
+from clickmart.sources.tables import AD_BLACKLIST, AD_CLICK_LOG, AD_CLICK_REVIEWS, USER_VISIT_ACTION
 from clickmart.streaming.ad_streams import feed_progress_stream
 from clickmart.streaming.runner import AVAILABLE_NOW, finish
 from clickmart.sources import sinks
@@ -142,6 +142,17 @@ def test_abuse_is_found_on_days_not_learned_from(spark):
     assert abuse_scores(clicks, reviews.where("verdict = 'clean'")).count() == 0
 
 
+def test_clicks_to_charge_for(spark):
+    at = datetime.datetime(2026, 3, 1, 12)
+    ms = 1772366400000  # the same time
+    lines = [f"{ms},,北京,1,7", f" {ms} ,,北京,1,7", f"{ms + 1000},华北,北京,1,7", f"{ms + 2000},华北,北京,1,8", f"{ms},华北,北京,2,7", f"{ms - 1},华北,北京,2,7", "bad"]
+    log = spark.createDataFrame([(k, 0, at, v) for k, v in enumerate(lines)], AD_CLICK_LOG)
+    listed = spark.createDataFrame([(2, at + datetime.timedelta(1), "x"), (2, at, None), (5, at, None)], AD_BLACKLIST)
+    got = {r.ad_id: (r.clicks, r.retries, r.blocked, r.billable) for r in ads.billable_clicks(log, listed, threshold=3).collect()}
+    # User 1 reaches three clicks with offset 2, a retry included, and is blocked after it; user 2 from 12:00 on.
+    assert got == {7: (5, 1, 1, 3), 8: (1, 0, 1, 0)}
+
+
 def test_queue_progress_goes_on_after_a_restart(spark, scratch):
     folder = f"{scratch}/messages-{random.random()}"
     schema = "value binary, partition int, offset long, timestamp timestamp"
