@@ -1,6 +1,7 @@
 """Nearest neighbours by largest inner product, from pruned directed graphs.
 
-Vectors are dealt into shards.  In a shard, a greedy search from a fixed start
+Vectors are dealt into shards with others of about their length, since one very
+long vector would leave the rest of its shard indistinguishable.  In a shard, a greedy search from a fixed start
 proposes neighbours for each new vector, and pruning with a relaxed distance
 keeps edges that lead in different directions.  A query runs a beam search in
 every shard; the best of all shards are its neighbours.  One more coordinate
@@ -177,15 +178,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
 
     vectors, queries = usable(vectors), usable(queries)
     shards, parts = pieces(vectors, SHARD_ROWS), pieces(queries, QUERY_BLOCK)
-    index = stored(vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).groupBy("dim", "shard")
+    # Lengths within a shard differ by a factor of two at most; the powers of two are from about -1100 to 1100.
+    power = F.round(F.log2(F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)))).cast("int")
+    power = F.coalesce(F.least(F.greatest(power, F.lit(-1100)), F.lit(1100)), F.lit(0))
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int") * 2201 + power + 1100
+    index = stored(vectors.withColumn("shard", shard).groupBy("dim", "shard")
                    .applyInArrow(_build, "dim int, shard int, ids binary, x binary, place binary, edges binary"), "graphs")
 
     def each(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     keys = ("dim", "shard", "part")
+    queries = queries.withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).cast("int"))
+    places = index.select(F.col("dim").alias("of"), F.col("shard").alias("shard"))  # one row for thousands of vectors
+    queries = queries.join(F.broadcast(places), F.col("dim") == F.col("of")).drop("of")
     index = index.withColumn("part", each(parts))
-    queries = queries.withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).cast("int")).withColumn("shard", each(shards))
     found = (index.groupBy(*keys).cogroup(queries.groupBy(*keys))
              .applyInArrow(_search(count), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

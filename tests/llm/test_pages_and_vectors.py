@@ -70,3 +70,15 @@ def test_record_headers_stay_on_their_lines():
     raw = archive.record(1, "http://a.example/\r\nWARC-Type: forged", "x", None, "2026-01-01T00:00:00Z")
     assert raw.count(b"WARC-Type") == 2 and b"\r\nWARC-Type: forged" not in raw
     assert pa.array([raw]).type == pa.binary()
+
+
+def test_one_very_long_vector_hides_no_others(spark):
+    x = np.random.default_rng(8).normal(size=(3000, 24))
+    x[1234] *= 10_000
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id % 30 = 0"), 20).collect()
+    scores, hits = x @ x.T, 0
+    np.fill_diagonal(scores, -np.inf)
+    for r in found:
+        hits += r.vec_id in np.argsort(-scores[r.query_id])[:20]
+    assert len(found) == 2000 and hits >= 0.95 * 2000
