@@ -17,7 +17,7 @@ def log(spark, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [actions_jobs.filter_action_ages])
+@pytest.mark.parametrize("job", [actions_jobs.filter_action_ages, actions_jobs.filter_action_dates])
 def test_copies_are_removed_in_more_tasks_where_there_is_more_input(spark, log, monkeypatch, job):
     monkeypatch.setattr(common, "DISTINCT_BYTES", 500)
     kept = job(spark, log)
