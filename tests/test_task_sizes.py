@@ -3,7 +3,7 @@
 import pytest
 
 from clickmart.operators import common
-from clickmart.plans import actions_jobs
+from clickmart.plans import actions_jobs, session_jobs
 
 
 @pytest.fixture
@@ -23,3 +23,19 @@ def test_copies_are_removed_in_more_tasks_where_there_is_more_input(spark, log,
     kept = job(spark, log)
     assert kept.count() == 4000
     assert kept.rdd.getNumPartitions() > 20
+
+
+@pytest.mark.parametrize("job", [session_jobs.sessionize_by_gap])
+def test_ordinary_sessions_are_shuffled_once(spark, log, job):
+    plan = job(spark, log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [session_jobs.sessionize_by_gap])
+def test_copies_count_once_in_split_sessions_too(spark, log, job):
+    plain, split = job(spark, log), job(spark, log, hot_rows=50, slice_rows=30)
+    assert sorted(plain.collect()) == sorted(split.collect())
+    if job is session_jobs.sessionize_by_gap:
+        assert sum(r["actions"] for r in split.collect()) == 4000
+    else:
+        assert all(r["visit_count"] <= 680 for r in split.collect())
