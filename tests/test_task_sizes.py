@@ -25,7 +25,7 @@ def test_copies_are_removed_in_more_tasks_where_there_is_more_input(spark, log,
     assert kept.rdd.getNumPartitions() > 20
 
 
-@pytest.mark.parametrize("job", [session_jobs.sessionize_by_gap])
+@pytest.mark.parametrize("job", [session_jobs.sessionize_by_gap, session_jobs.session_funnel_dropoff])
 def test_ordinary_sessions_are_shuffled_once(spark, log, job):
     plan = job(spark, log)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
