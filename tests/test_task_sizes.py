@@ -31,7 +31,7 @@ def test_ordinary_sessions_are_shuffled_once(spark, log, job):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("job", [session_jobs.sessionize_by_gap, session_jobs.page_conversion])
+@pytest.mark.parametrize("job", [session_jobs.sessionize_by_gap, session_jobs.page_conversion_by_day, session_jobs.page_conversion])
 def test_copies_count_once_in_split_sessions_too(spark, log, job):
     plain, split = job(spark, log), job(spark, log, hot_rows=50, slice_rows=30)
     assert sorted(plain.collect()) == sorted(split.collect())
