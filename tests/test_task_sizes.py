@@ -1,5 +1,7 @@
 """What one task holds must not grow with the tables."""
 
+import re
+
 import pytest
 
 from clickmart.operators import common
@@ -39,3 +41,9 @@ def test_copies_count_once_in_split_sessions_too(spark, log, job):
         assert sum(r["actions"] for r in split.collect()) == 4000
     else:
         assert all(r["visit_count"] <= 680 for r in split.collect())
+
+
+def test_categories_are_counted_without_a_row_for_each_user(spark, log):
+    top = actions_jobs.category_top10(spark, log)
+    assert not re.search(r"keys=\[user_id#\d+L?, category_id", top._jdf.queryExecution().executedPlan().toString())
+    assert sorted(r["click_count"] for r in top.collect()) == [800] * 5
