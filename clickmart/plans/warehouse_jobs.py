@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.idlists import id_list
 from clickmart.functions.timeparts import parse_utc
 from clickmart.operators import audits
+from clickmart.operators.common import estimated_bytes
 from clickmart.sources.sinks import replace_table
 from clickmart.sources.tables import load_actions, read_table
 
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
+# Bytes of the raw log that one task removes copies from and writes.
+WRITE_BYTES = 16 * 1024 * 1024
 
 
 def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,15 +43,16 @@ def typed_actions(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_user_actions(spark: SparkSession, root: str, table: str = "user_visit_action_typed") -> DataFrame:
     """Load the raw action log into a typed, de-duplicated table partitioned by log day.
 
-    Rows whose date or time do not parse go to a table beside it, ``{table}_rejects``.  Before the
-    write, rows are rebalanced by day: adaptive execution sizes the write
-    tasks per day, so each day gets a few large files rather than one small
-    file per upstream task, and a heavy day is split across tasks.
+    Rows whose date or time do not parse go to a table beside it, ``{table}_rejects``.  The others are
+    shuffled once, in ranges of day and action id.  This brings copies together, and
+    each day gets a few large files; a heavy day is split across tasks.
     """
-    typed, rejects = typed_actions(load_actions(spark, root))
-    clustered = typed.hint("rebalance", "date")
+    raw = read_table(spark, root, "user_visit_action")
+    parts = max(math.ceil(estimated_bytes(raw) / WRITE_BYTES), spark.sparkContext.defaultParallelism)
+    typed, _ = typed_actions(raw.repartitionByRange(parts, "date", "action_id").distinct())
+    _, rejects = typed_actions(load_actions(spark, root))  # only the rejects are shuffled
     replace_table(rejects, f"{table}_rejects")
-    return replace_table(clustered, table, ["date"]).select("action_id", "date", "user_id", "session_id", "page_id", "action_time",
+    return replace_table(typed, table, ["date"]).select("action_id", "date", "user_id", "session_id", "page_id", "action_time",
                                      "search_keyword", "click_category_id", "click_product_id", *ID_LISTS,
                                      "city_id")
 

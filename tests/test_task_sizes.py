@@ -5,7 +5,7 @@ import re
 import pytest
 
 from clickmart.operators import common
-from clickmart.plans import actions_jobs, session_jobs
+from clickmart.plans import actions_jobs, session_jobs, warehouse_jobs
 
 
 @pytest.fixture
@@ -47,3 +47,10 @@ def test_categories_are_counted_without_a_row_for_each_user(spark, log):
     top = actions_jobs.category_top10(spark, log)
     assert not re.search(r"keys=\[user_id#\d+L?, category_id", top._jdf.queryExecution().executedPlan().toString())
     assert sorted(r["click_count"] for r in top.collect()) == [800] * 5
+
+
+def test_ingested_actions_are_shuffled_once(spark, log, monkeypatch):
+    monkeypatch.setattr(warehouse_jobs, "replace_table", lambda rows, *_: rows)
+    typed = warehouse_jobs.ingest_user_actions(spark, log)
+    assert typed._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert typed.count() == 4000
