@@ -123,6 +123,19 @@ def test_recommendations_beat_the_most_popular_products(spark):
     assert recommendations.recommend_products(actions(spark, rows).where("false")).count() == 0
 
 
+@pytest.mark.parametrize("first", [5, 30, 500])
+def test_best_products_are_those_of_a_full_comparison(spark, monkeypatch, first):
+    monkeypatch.setattr(recommendations, "FIRST", first)
+    monkeypatch.setattr(recommendations, "USERS", 20)
+    monkeypatch.setattr(recommendations, "PRODUCTS", 30)
+    rng = random.Random(5)
+    users, products = ({k: [float(rng.randrange(-9, 10)) for _ in range(3)] for k in range(n)} for n in (50, 100))
+    frames = [spark.createDataFrame(list(v.items()), "id int, features array<float>") for v in (users, products)]
+    got = {(r.user_id, r["rank"]): r.score for r in recommendations.best_products(*frames, 3, 10).collect()}
+    want = {u: sorted((sum(a * b for a, b in zip(x, y)) for y in products.values()), reverse=True)[:10] for u, x in users.items()}
+    assert got == {(u, k + 1): s for u, best in want.items() for k, s in enumerate(best)}
+
+
 def test_abuse_is_found_on_days_not_learned_from(spark):
     rng, clicks, reviews = random.Random(4), [], []
     for day in range(1, 29):
