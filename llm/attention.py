@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import copy
+import math
 
 import numpy as np
 import tiktoken
@@ -12,10 +13,12 @@ CONTEXT = 8  # tokens of context before a window's own
 STEP = 24  # tokens that a window scores
 WIDTH = 16
 CLASSES = 96
+OWN = CLASSES * 3 // 4  # classes of one token each
 RATE = 0.01  # of learning
 LARGEST = np.float32(30)  # of a score before exp, which spares subtracting each row's largest
 BATCH = 128  # windows scored together; their arrays fit a core's cache
-WINDOWS = 256  # windows that a step of learning looks at
+TOGETHER = 16  # windows in one matrix product
+WINDOWS = 512  # windows that a step of learning looks at
 #: Tokens with vectors of their own; rarer ones share one.
 KNOWN = 2048
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,6 +85,19 @@ def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(first - (ends - count), count)
 
 
+def _product(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """x @ y for windows ``x``, a few at a time: larger products would start threads that mostly wait."""
+    some = math.gcd(len(x), TOGETHER)
+    return (x.reshape(len(x) // some, -1, x.shape[2]) @ y).reshape(*x.shape[:2], -1)
+
+
+def _sums(rows: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """The sum of the changes to each of KNOWN rows."""
+    width = changes.shape[1]
+    at = rows[:, None] * width + np.arange(width)
+    return np.bincount(at.reshape(-1), changes.reshape(-1), KNOWN * width).reshape(KNOWN, width).astype(np.float32)
+
+
 class AttentionModel:
     """Probability of a token from the tokens of its window up to it.
 
@@ -92,17 +108,17 @@ class AttentionModel:
     share their class's probability by their counts.
 
     Texts are given as ``flat`` tokens with each text's start and length.  The
-    model starts from a sample; ``count`` and ``move`` then take in what was
-    counted and learned over many more texts.  ``opens`` marks the tokens that
-    begin a word or end a text."""
+    model can learn from texts at hand, or from what was counted and learned over
+    many more texts elsewhere: ``choose``, ``group_by``, ``count`` and ``move`` take
+    that in, in this order.  ``opens`` marks the tokens that begin a word or end a
+    text."""
 
     def __init__(self, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, opens: np.ndarray, steps: int = 500, seed: int = 3):
         rng = np.random.default_rng(seed)
-        counts = np.bincount(flat, minlength=len(opens)).astype(float)
-        order = np.argsort(-counts, kind="stable")
-        self.opens, self.row = opens, np.zeros(len(counts), np.int32)
-        self.row[order[:KNOWN - 1]] = np.arange(1, KNOWN)
-        self.group = self._classes(flat, counts, order)
+        counts = np.bincount(flat, minlength=len(opens))
+        self.opens = opens
+        self.choose(counts)
+        self.group_by(self.preceding(flat))
         shape = (KNOWN, WIDTH)
         self.p = {k: rng.normal(0, 0.3, shape).astype(np.float32) for k in ("query", "key", "value", "self")}
         self.p |= {"near": np.zeros(CONTEXT + STEP, np.float32), "out": rng.normal(0, 0.2, (WIDTH, CLASSES)).astype(np.float32),
@@ -110,7 +126,9 @@ class AttentionModel:
         self._forget()
         self.count(counts, self.neighbours(flat, starts))
         if len(flat):
-            self.fit(flat, starts, lengths, [RATE * min(1.0, k / 50) * (1 - 0.95 * k / steps) for k in range(1, steps + 1)], rng)
+            windows = self.windows(flat, starts, lengths)
+            for k in range(1, steps + 1):
+                self.fit(flat, windows, [rng.integers(0, len(windows[0]), WINDOWS)], RATE * min(1.0, k / 50) * (1 - 0.95 * k / steps))
 
     def _forget(self) -> None:
         self.step, self.moments = 0, {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in self.p.items()}
@@ -146,24 +164,32 @@ class AttentionModel:
         seen = seen.reshape(KNOWN, CLASSES)
         self.pair = np.log((seen + prior * mass / mass.sum()) / (seen.sum(1, keepdims=True) + prior)).astype(np.float32)
 
-    def _classes(self, flat, counts, order) -> np.ndarray:
-        own = CLASSES * 3 // 4
-        group = np.full(len(counts), CLASSES - 1, np.int32)
-        group[order[:own]] = np.arange(own)
-        if not len(flat):
-            return group
-        rest = order[own:KNOWN - 1]
-        row = np.full(len(counts), -1)
-        row[rest] = np.arange(len(rest))
-        pairs = row[flat[1:]] * (own + 1) + np.where(group[flat[:-1]] < own, group[flat[:-1]], own)
-        x = np.bincount(pairs[row[flat[1:]] >= 0], minlength=len(rest) * (own + 1)).reshape(len(rest), own + 1) + 0.01
+    def choose(self, counts: np.ndarray) -> None:
+        """Give the most frequent tokens vectors, and the first of them classes, of their own."""
+        order = np.argsort(-counts, kind="stable")
+        self.row, self.group = np.zeros(len(counts), np.int32), np.full(len(counts), CLASSES - 1, np.int32)
+        self.row[order[:KNOWN - 1]] = np.arange(1, KNOWN)
+        self.group[order[:OWN]] = np.arange(OWN)
+
+    def preceding(self, flat: np.ndarray) -> np.ndarray:
+        """How often each class of one token, or any other token, precedes each token
+        that has a vector but no class of its own."""
+        rows = self.row[flat]
+        at, before = rows[1:] - OWN - 1, np.where((rows > 0) & (rows <= OWN), rows - 1, OWN)[:-1]
+        return np.bincount((at * (OWN + 1) + before)[at >= 0], minlength=(KNOWN - 1 - OWN) * (OWN + 1))
+
+    def group_by(self, preceding: np.ndarray) -> None:
+        """Put tokens that follow the same ones into common classes."""
+        if not preceding.any():
+            return
+        x = preceding.reshape(-1, OWN + 1) + 0.01
         x = np.sqrt(x / x.sum(1, keepdims=True))
-        centres = x[:CLASSES - own - 1]
+        centres = x[:CLASSES - OWN - 1]
         for _ in range(15):
             near = (x @ centres.T).argmax(1)
             centres = np.array([x[near == k].mean(0) if (near == k).any() else c for k, c in enumerate(centres)])
-        group[rest] = own + near
-        return group
+        rest = self.row > OWN
+        self.group[rest] = OWN + near[self.row[rest] - OWN - 1]
 
     def windows(self, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
         """Windows over sequences of ``flat``: token positions, which of them may be
@@ -193,44 +219,45 @@ class AttentionModel:
         hidden /= weight_sum
         hidden += np.take(p["self"], newest, 0)
         np.maximum(hidden, 0, out=hidden)
-        scores = hidden @ p["out"]  # one small product a window: large ones would start threads that mostly wait
+        scores = _product(hidden, p["out"])
         scores += p["bias"]
         scores += np.take(self.pair, newest, 0)
         np.minimum(scores, LARGEST, out=scores)
         return q, k, v, weight, weight_sum, hidden, scores
 
-    def fit(self, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rates: list[float], rng: np.random.Generator) -> None:
-        """One step of learning for each rate, over windows drawn at random."""
-        places, seen, asked, _ = self.windows(flat, starts, lengths)
+    def fit(self, flat: np.ndarray, windows: tuple[np.ndarray, ...], picks: list[np.ndarray], rate: float) -> None:
+        """One step of learning for each array in ``picks``, which chooses some of the ``windows`` over ``flat``."""
+        places, seen, asked, _ = windows
+        rows, classes = self.row[flat], self.group[flat]
         reach = np.where(self._distance >= 0, self._distance, 0)
-        for rate in rates:
+        for pick in picks:
             self.step += 1
-            pick = rng.integers(0, len(places), WINDOWS)
-            at, see, ask = self.row[flat[places[pick]]], seen[pick], asked[pick].reshape(-1)
-            q, k, v, weight, weight_sum, hidden, scores = self._forward(at, see)
+            own, ask = places[pick], asked[pick].reshape(-1)
+            at = rows[own]
+            q, k, v, weight, weight_sum, hidden, d = self._forward(at, seen[pick])
             weight /= weight_sum
-            target = self.group[flat[np.minimum(places[pick][:, CONTEXT:] + 1, len(flat) - 1)]].reshape(-1)
-            d = np.exp(scores.reshape(-1, CLASSES) - scores.max(2).reshape(-1, 1))
-            d /= d.sum(1, keepdims=True)
-            d[np.arange(len(d)), target] -= 1
-            d *= (ask / max(1, ask.sum()))[:, None].astype(np.float32)
-            grad = {"bias": d.sum(0)}
-            d = d.reshape(scores.shape)
-            grad["out"] = (hidden.transpose(0, 2, 1) @ d).sum(0)
-            dh = (d @ self.p["out"].T) * (hidden > 0)
-            dw = dh @ v.transpose(0, 2, 1)
-            ds = weight * (dw - (dw * weight).sum(2, keepdims=True))
+            np.exp(d, out=d)
+            d *= (ask.reshape(d.shape[:2]) / np.float32(max(1, ask.sum())))[:, :, None] / _product(d, np.ones((CLASSES, 1), np.float32))
+            target = classes[np.minimum(own[:, CONTEXT:] + 1, len(flat) - 1)].reshape(-1)
+            d.reshape(-1)[np.arange(len(target)) * CLASSES + target] -= ask / np.float32(max(1, ask.sum()))
+            wide = d.reshape(len(d) // math.gcd(len(d), TOGETHER), -1, CLASSES)
+            grad = {"out": (hidden.reshape(len(wide), -1, WIDTH).transpose(0, 2, 1) @ wide).sum(0),
+                    "bias": (np.ones((1, wide.shape[1]), np.float32) @ wide).sum((0, 1))}
+            dh = _product(d, np.ascontiguousarray(self.p["out"].T))
+            dh *= hidden > 0
+            ds = dh @ np.ascontiguousarray(v.transpose(0, 2, 1))
+            ds -= (ds * weight).sum(2, keepdims=True)
+            ds *= weight
             grad["near"] = np.bincount(reach.reshape(-1), np.where(self._distance >= 0, ds.sum(0), 0).reshape(-1), CONTEXT + STEP)
-            parts = {"query": (at[:, CONTEXT:], ds @ k), "key": (at, ds.transpose(0, 2, 1) @ q),
-                     "value": (at, weight.transpose(0, 2, 1) @ dh), "self": (at[:, CONTEXT:], dh)}
-            for name, (where, change) in parts.items():
-                grad[name] = np.zeros_like(self.p[name])
-                np.add.at(grad[name], where.reshape(-1), change.reshape(-1, WIDTH).astype(np.float32))
+            newest = np.concatenate([ds @ k, dh], axis=2).reshape(-1, 2 * WIDTH)
+            every = np.concatenate([ds.transpose(0, 2, 1) @ q, weight.transpose(0, 2, 1) @ dh], axis=2).reshape(-1, 2 * WIDTH)
+            grad["query"], grad["self"] = np.split(_sums(at[:, CONTEXT:].reshape(-1), newest), 2, axis=1)
+            grad["key"], grad["value"] = np.split(_sums(at.reshape(-1), every), 2, axis=1)
             for name, g in grad.items():  # Adam
                 m, s = self.moments[name]
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                self.p[name] -= (rate * (m / (1 - 0.9 ** self.step)) / (np.sqrt(s / (1 - 0.99 ** self.step)) + 1e-8)).astype(np.float32)
+                m += np.float32(0.1) * (g - m)
+                s += np.float32(0.01) * (g * g - s)
+                self.p[name] -= (rate / (1 - 0.9 ** self.step) * m / (np.sqrt(s / (1 - 0.99 ** self.step)) + 1e-8)).astype(np.float32)
 
     def log10(self, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of each token given those before it in its text, and that

@@ -1,10 +1,11 @@
 """How likely texts are under a language model learned from the same corpus.
 
-A small causal attention model over subwords starts from a sample.  A pass over
-all training texts then counts their words by kind of text, their subwords and
-which subwords follow each other, while every task goes on training the model on
-its own texts; the mean of what the tasks learned is the final model.  Together
-they score every text, next to a plain word-count model that serves as the baseline.
+All training texts are cut into subwords once.  Passes over these find kinds of
+text, count subwords and which of them follow each other, and train a small causal
+attention model: in each round every task learns from its own texts, and the mean
+of what the tasks learned is where the next round starts.  With counts of words by
+kind of text, the model scores every text, next to a plain word-count model that
+serves as the baseline.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from llm.attention import STEP, WINDOWS, AttentionModel, Subwords, ranges
 from llm.common import fold, read_table, stored
-from llm.text_kinds import KINDS, TextKinds
-from llm.words import blocks, word_hashes
+from llm.text_kinds import BUCKETS, KINDS, TURNS, TextKinds, buckets
+from llm.words import blocks, mix, word_hashes
 
 #: Words whose counts every task gets; the counts of all others are joined.
 FREQUENT = 1 << 19
@@ -30,10 +31,12 @@ OWN = 0.8
 #: Lower log10 probabilities count as this one, so that their powers stay above 0.
 LEAST_LOG = -250.0
 _FLUSH = 1 << 21
-#: Of this many windows of training texts, one is learned from.
-EVERY = 32
-#: How fast tasks learn, once the sample has been learned.
-RATE = 0.001
+#: Rounds of learning: each takes the windows up to this share that none took before, at this rate.
+ROUNDS = [(1 / 64, 0.01), (1 / 32, 0.01), (1 / 16, 0.01), (1 / 8, 0.006), (1 / 4, 0.004), (1 / 2, 0.002), (1, 0.001)]
+#: With fewer windows than this many steps need, each is learned from several times, but at most so often.
+LEAST_STEPS, MOST_TIMES = 500, 64
+#: Numbers of stored texts that are handled at once; one longer text is handled whole.
+_PART = 1 << 20
 #: Results of tasks that are added up at once; each takes about 3 MB.
 TOGETHER = 16
 LEARNED = "steps long, counts binary, change binary"
@@ -76,51 +79,106 @@ class _Reader:
         return flat, starts, total[self.first[1:] + 2 * np.arange(1, texts + 1)] - starts
 
 
-def _learned(steps: int, counts: np.ndarray, change: np.ndarray) -> list[pa.Array]:
-    return [pa.array([steps]), pa.array([counts.astype(np.int64).tobytes()]), pa.array([change.astype(np.float32).tobytes()])]
+def _packed(numbers: np.ndarray, at: np.ndarray) -> pa.Array:
+    """A binary value for each text, with its numbers at[i] .. at[i+1]-1."""
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * numbers.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(numbers))])
 
 
-def _counts(kinds: TextKinds, subwords: Subwords, model: AttentionModel):
-    """(word, kind, n): partial counts of word hashes by the kind of text they are in.
-    One more row per task holds counts of subwords and of their neighbours, and how
-    its texts changed the model's weights, times the steps taken."""
+def _unpacked(column: pa.Array, kind: np.dtype):
+    """Parts of a column of ``_packed`` numbers, as in (numbers, where each text begins and the last one ends)."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    first, size = 0, np.dtype(kind).itemsize
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(at, at[first] + _PART * size, "right")) - 1)
+        part = np.frombuffer(data, np.uint8)[at[first]:at[last]] if at[last] > at[first] else np.zeros(0, np.uint8)
+        yield part.view(kind), (at[first:last + 1] - at[first]) // size
+        first = last
+
+
+def _read(subwords: Subwords, kind: np.dtype):
+    """Each text's subwords between two end marks, and the buckets of its words."""
+    def run(batches):
+        for b in batches:
+            for _, _, raw, at in blocks(b.column(0)):
+                block = _Reader(subwords, raw, at)
+                flat, starts, _ = block.sequences()
+                yield pa.record_batch([_packed(flat.astype(kind), np.append(starts, len(flat))), _packed(buckets(block.hashes), block.first)], names=["subwords", "words"])
+
+    return run
+
+
+def _counts(kinds: TextKinds):
+    """(word, kind, n): partial counts of word hashes by the kind of text they are in."""
     def merged(parts):
         keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
         count = np.stack([np.bincount(place, n, len(keys)) for n in np.concatenate([n for _, n in parts]).T], axis=1).astype(np.int64)
         at, kind = np.nonzero(count)
-        return pa.record_batch([pa.array(keys[at].view(np.int64)), pa.array(kind), pa.array(count[at, kind]),
-                                *(pa.nulls(len(at), t) for t in (pa.int64(), pa.binary(), pa.binary()))], names=names)
-
-    names = ["word", "kind", "n", "steps", "counts", "change"]
+        return pa.record_batch([pa.array(keys[at].view(np.int64)), pa.array(kind), pa.array(count[at, kind])], names=["word", "kind", "n"])
 
     def run(batches):
-        parts, held, rng, own, due = [], 0, np.random.default_rng(5), model.copy(), 0.0
-        tokens, seen = np.zeros(subwords.size, np.int64), 0
+        parts, held = [], 0
         for b in batches:
             for _, _, raw, at in blocks(b.column(0)):
-                block = _Reader(subwords, raw, at)
-                kind = np.repeat(kinds.of(block.distinct, block.which, block.first), np.diff(block.first))
-                parts.append((block.distinct, np.bincount(block.which * KINDS + kind, minlength=len(block.distinct) * KINDS).reshape(-1, KINDS)))
-                held += len(block.distinct)
-                flat, starts, lengths = block.sequences()
-                tokens += np.bincount(flat, minlength=len(tokens))
-                seen = seen + model.neighbours(flat, starts)
-                due += len(flat) / (STEP * WINDOWS * EVERY)
-                if due >= 1:
-                    own.fit(flat, starts, lengths, [RATE] * int(due), rng)
-                    due %= 1
+                hashes, first = word_hashes(raw, at)
+                distinct, which = np.unique(hashes, return_inverse=True)
+                kind = np.repeat(kinds.of(distinct, which, first), np.diff(first))
+                parts.append((distinct, np.bincount(which * KINDS + kind, minlength=len(distinct) * KINDS).reshape(-1, KINDS)))
+                held += len(distinct)
                 if held > _FLUSH:
                     yield merged(parts)
                     parts, held = [], 0
         if parts:
             yield merged(parts)
-        if tokens.any():
-            change = (own.weights() - model.weights()) * own.step if own.step else np.zeros(0)
-            yield pa.record_batch([*(pa.nulls(1, pa.int64()) for _ in range(3)), *_learned(own.step, np.concatenate([tokens, seen]), change)], names=names)
 
     return run
 
 
+def _learned(steps: int, counts: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([steps]), pa.array([counts.astype(np.int64).tobytes()]), pa.array([change.astype(np.float32).tobytes()])],
+                           names=["steps", "counts", "change"])
+
+
+def _summed(texts: DataFrame, kind: np.dtype, of) -> DataFrame:
+    """What ``of`` counts in parts of the texts, added up by each task."""
+    def run(batches):
+        total = 0
+        for b in batches:
+            for part in _unpacked(b.column(0), kind):
+                total = total + of(*part)
+        if not np.isscalar(total):
+            yield _learned(0, total, np.zeros(0))
+
+    return texts.mapInArrow(run, LEARNED)
+
+
+def _turns(flat: np.ndarray, at: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """A number from 0 to 1 for each window of some texts, which depends on the text and the window's place in it."""
+    sums = np.add.reduceat(flat.astype(np.uint64) * mix(np.arange(len(flat), dtype=np.uint64) - np.repeat(at[:-1], np.diff(at)).astype(np.uint64)), at[:-1])
+    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    return (mix(sums[owner] + mix(place.astype(np.uint64))) >> np.uint64(11)) / float(1 << 53)
+
+
+def _trained(texts: DataFrame, kind: np.dtype, model: AttentionModel, since: float, until: float, rate: float, times: int) -> DataFrame:
+    """How each task's texts change the model's weights, times the steps taken, when it
+    learns from all windows whose turn is from ``since`` to ``until``."""
+    def run(batches):
+        own, rng = model.copy(), np.random.default_rng(5)
+        for b in batches:
+            for flat, at in _unpacked(b.column(0), kind):
+                windows = model.windows(flat, at[:-1], np.diff(at))
+                turn = _turns(flat, at, windows[-1])
+                due = np.flatnonzero((turn >= since) & (turn < until))
+                for _ in range(times):
+                    due = rng.permutation(due)
+                    own.fit(flat, windows, [due[k:k + WINDOWS] for k in range(0, len(due), WINDOWS)], rate)
+        if own.step:
+            yield _learned(own.step, np.zeros(0), (own.weights() - model.weights()) * own.step)
+
+    return texts.mapInArrow(run, LEARNED)
+
+
 def _added(batches):
     """The sum of rows of what tasks learned, as one row."""
     steps, counts, change = 0, 0, np.zeros(0)
@@ -129,21 +187,55 @@ def _added(batches):
             steps, counts, d = steps + n.as_py(), counts + np.frombuffer(c.as_buffer(), np.int64), np.frombuffer(d.as_buffer(), np.float32)
             change = change + d if len(change) and len(d) else d if len(d) else change
     if not np.isscalar(counts):
-        yield pa.record_batch(_learned(steps, counts, change), names=["steps", "counts", "change"])
+        yield _learned(steps, counts, change)
 
 
-def _take_in(model: AttentionModel, learned: DataFrame) -> None:
-    """Add up what all tasks learned, a few at a time, and hand it to the model."""
-    left = learned.count()
+def _total(learned: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The sum of what all tasks learned, added up a few at a time."""
+    left = learned.rdd.getNumPartitions()
     while left > TOGETHER:
         left = -(-left // TOGETHER)
-        learned = stored(learned.repartition(left).mapInArrow(_added, LEARNED), "learned")
-    for all_of_it in _added(learned.toArrow().to_batches()):
-        steps, counts, change = (c[0] for c in all_of_it.columns)
-        counts = np.frombuffer(counts.as_buffer(), np.int64)
+        learned = learned.repartition(left).mapInArrow(_added, LEARNED)
+    for steps, counts, change in (b.columns for b in _added(learned.toArrow().to_batches())):
+        return steps[0].as_py(), np.frombuffer(counts[0].as_buffer(), np.int64), np.frombuffer(change[0].as_buffer(), np.float32)
+    return 0, np.zeros(0, np.int64), np.zeros(0, np.float32)
+
+
+def _take_in(model: AttentionModel, learned: DataFrame) -> None:
+    """Hand the model what all tasks counted and learned."""
+    steps, counts, change = _total(learned)
+    if len(counts):
         model.count(*np.split(counts.astype(float), [len(model.opens)]))
-        if steps.as_py():
-            model.move(np.frombuffer(change.as_buffer(), np.float32) / steps.as_py())
+    if steps:
+        model.move(change / steps)
+
+
+def _model(texts: DataFrame, kind: np.dtype, opens: np.ndarray) -> AttentionModel:
+    """An attention model that learned from every window of the texts."""
+    model = AttentionModel(*(np.zeros(0, np.int64) for _ in range(3)), opens)
+    counts = _total(_summed(texts, kind, lambda flat, at: np.bincount(flat, minlength=len(opens))))[1]
+    if not len(counts):
+        return model
+    model.choose(counts)
+    model.group_by(_total(_summed(texts, kind, lambda flat, at: model.preceding(flat)))[1])
+    _take_in(model, _summed(texts, kind, lambda flat, at: np.concatenate([np.bincount(flat, minlength=len(opens)), model.neighbours(flat, at[:-1])])))
+    times = min(MOST_TIMES, -(-LEAST_STEPS * WINDOWS * STEP // int(counts.sum())))
+    since = 0.0
+    for until, rate in ROUNDS:
+        _take_in(model, _trained(texts, kind, model, since, until, rate, times))
+        since = until
+    return model
+
+
+def _kinds(texts: DataFrame) -> TextKinds:
+    """Kinds of text, told apart by the words of all texts."""
+    kinds = TextKinds()
+    for _ in range(TURNS):
+        # Shares of texts are counted in thousandths.
+        seen = _total(_summed(texts, np.uint16, lambda words, at: np.rint(1000 * kinds.seen(words, at)).astype(np.int64).reshape(-1)))[1]
+        if len(seen):
+            kinds.learn(seen.reshape(KINDS, BUCKETS + 1) / 1000)
+    return kinds
 
 
 def _scores(subwords: Subwords, model: AttentionModel, words: dict[str, np.ndarray], ends: int, end_chance: float, new: float):
@@ -186,7 +278,7 @@ def _scores(subwords: Subwords, model: AttentionModel, words: dict[str, np.ndarr
     return run
 
 
-def text_likelihood(docs: DataFrame, training: DataFrame, tokenizer: str, sample_rows: int = 1500, sample_chars: int = 20_000) -> DataFrame:
+def text_likelihood(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
     Both scores are log10 probabilities of the lower-cased words of a text and
@@ -197,35 +289,17 @@ def text_likelihood(docs: DataFrame, training: DataFrame, tokenizer: str, sample
     over them.  Each word is a repeated one, drawn by its counts in texts of that
     kind and in all, or a new one that the attention model spells from the context.
 
-    ``tokenizer`` is a file of byte-pair ranks.  All counts cover all of ``training``,
-    and the attention model learns from one in EVERY windows of it.  Where it starts
-    from, the subwords it tells apart and the kinds are fitted on at most
-    ``sample_rows`` texts of up to ``sample_chars`` characters.  Null texts are
+    ``tokenizer`` is a file of byte-pair ranks.  All counts, the kinds of text and
+    the attention model are learned from the whole of ``training``.  Null texts are
     empty, and have an end only; without training texts all words are new, and an
     empty table gives an empty one.  Repeated rows are scored each."""
     spark, subwords = docs.sparkSession, Subwords(tokenizer)
-    ends = training.count()
-    share = min(1.0, 2 * sample_rows / max(1, ends))
-    sample = (training.select("doc_id", F.col("text").cast("string").alias("text")).filter(F.length("text") <= sample_chars)
-              .filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).orderBy(F.xxhash64("doc_id"), "text").limit(sample_rows).select("text").toArrow())
-    text = sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string())
-    flat, starts, sizes, hashes, words = ([np.zeros(0, t)] for t in (np.int32, np.int64, np.int64, np.uint64, np.int64))
-    for _, _, raw, at in blocks(text):
-        block = _Reader(subwords, raw, at)
-        tokens, begin, size = block.sequences()
-        starts.append(begin + sum(map(len, flat)))
-        flat.append(tokens)
-        sizes.append(size)
-        hashes.append(block.hashes)
-        words.append(np.diff(block.first))
-    model = AttentionModel(*map(np.concatenate, (flat, starts, sizes)), subwords.openers())
-    kinds = TextKinds(np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(words))]))
-
-    given = spark.sparkContext.broadcast((kinds, subwords, model))
-    partial = stored(training.select(F.col("text").cast("string").alias("text"))
-                     .mapInArrow(lambda batches: _counts(*given.value)(batches), f"word long, kind long, n long, {LEARNED}"), "partial")
-    _take_in(model, partial.filter("steps is not null").select("steps", "counts", "change"))
-    counted = stored(partial.filter("word is not null").groupBy("word").agg(
+    ends, kind = training.count(), np.min_scalar_type(subwords.end)
+    given, training = spark.sparkContext.broadcast(subwords), training.select(F.col("text").cast("string").alias("text"))
+    texts = stored(training.mapInArrow(lambda batches: _read(given.value, kind)(batches), "subwords binary, words binary"), "subwords")
+    kinds, model = _kinds(texts.select("words")), _model(texts.select("subwords"), kind, subwords.openers())
+    partial = stored(training.mapInArrow(_counts(kinds), "word long, kind long, n long"), "partial")
+    counted = stored(partial.groupBy("word").agg(
         F.sum("n").alias("n"), *(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(c) for k, c in enumerate(CHANCES))), "counts")
     sums = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", *CHANCES)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     total, distinct = sums[0] + ends, sums[-2] + (ends > 0)
